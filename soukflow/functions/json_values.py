@@ -54,12 +54,13 @@ def is_string(x: Column) -> Column:
     return F.coalesce(json_type(x) == "STRING", F.lit(False))
 
 
+# JSON texts of falsy values: null, false, "", [], {} and any spelling of zero.
+_FALSY_JSON = r'^(null|false|""|\[\]|\{\}|-?0+(\.0*)?([eE][-+]?[0-9]+)?)$'
+
+
 def is_truthy(x: Column) -> Column:
     """Python truthiness of a JSON value; a missing key is falsy."""
-    text = F.to_json(x)
-    numeric = text.rlike(r"^-?[0-9]")
-    zero = numeric & (F.try_variant_get(x, "$", "double") == 0)
-    falsy = text.isin("null", "false", '""', "[]", "{}") | F.coalesce(zero, F.lit(False))
+    falsy = F.to_json(x).rlike(_FALSY_JSON)
     return x.isNotNull() & ~falsy
 
 
