@@ -47,70 +47,109 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"(?U)^\s*$")
 
 
+_SENTINEL_VALUE = "\u0000end-of-line\u0000"
+
+
+def _wrapped(line: Column) -> Column:
+    return F.concat(F.lit("["), line, F.lit(f'\n,"{_SENTINEL}"]'))
+
+
 def _single_json_value(line: Column) -> Column:
-    wrapped = F.concat(F.lit("["), line, F.lit(f'\n,"{_SENTINEL}"]'))
+    """Jackson's reading, which tolerates repeated keys: exactly one value on the line."""
+    wrapped = _wrapped(line)
     return (
         (F.json_array_length(wrapped) == 2)
-        & (F.get_json_object(wrapped, "$[1]") == F.lit("\u0000end-of-line\u0000"))
+        & (F.get_json_object(wrapped, "$[1]") == F.lit(_SENTINEL_VALUE))
         & ~line.contains(_SENTINEL)
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``doc`` (the parsed line as a variant) and ``reason`` (NULL when valid).
+def parsed_line(line: Column) -> Column:
+    """The line's single JSON value as a variant; NULL when malformed or a key repeats.
 
-    Blank lines are dropped.
+    The line is parsed once, wrapped as ``[line, sentinel]``: trailing text
+    after the value either breaks the parse or displaces the sentinel.
     """
-    line = F.col("line")
-    doc = F.try_parse_json(line)
-    event_id = value_at(F.col("doc"), "event_id")
-    payload = value_at(F.col("doc"), "payload")
-    syntax_ok = F.coalesce(_single_json_value(line) & F.json_object_keys(line).isNotNull(), F.lit(False))
-    reason = (
-        F.when(~syntax_ok, "malformed")
-        .when(F.col("doc").isNull(), "duplicate_key")
-        .when(~is_string(event_id) | (to_text_or_null(event_id) == ""), "no_event_id")
-        .when(~is_object(payload), "bad_payload")
-    )
-    return (
-        lines.filter(~is_blank(line))
-        .withColumn("doc", doc)
-        .withColumn("reason", reason)
+    w = F.try_parse_json(_wrapped(line))
+    whole = (
+        (F.try_variant_get(w, "$[1]", "string") == F.lit(_SENTINEL_VALUE))
+        & F.try_variant_get(w, "$[2]", "variant").isNull()
+        & ~line.contains(_SENTINEL)
     )
+    return F.when(F.coalesce(whole, F.lit(False)), F.try_variant_get(w, "$[0]", "variant"))
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
-    """Non-blank lines that cannot be landed, with the first failing reason."""
-    return (
-        classify_lines(lines)
-        .filter(F.col("reason").isNotNull())
-        .select("source_file", "line_no", "reason", "line")
-    )
+def _starts_object(line: Column) -> Column:
+    return line.rlike(r"^[ \t\r\n]*\{")
 
 
-def _payload_text(line: Column, doc: Column) -> Column:
-    exact = F.regexp_extract(line, _PAYLOAD_TEXT, 1)
-    return F.when(exact != "", exact).otherwise(F.to_json(value_at(doc, "payload")))
+def rows_where(df: DataFrame, flag: str) -> DataFrame:
+    """Rows of ``df`` whose boolean column ``flag`` is true, without a pushed-down filter.
 
+    A ``Filter`` on a computed column is pushed below the projection that
+    computes it, and the expression is then evaluated twice: once in the filter
+    (which has no common-subexpression elimination, so every JSON parse inside
+    repeats) and once in the projection.  Selecting through a generator keeps
+    the classification a single projection evaluated once per line.
+    """
+    cols = [c for c in df.columns if c != flag]
+    rows = F.filter(F.array(F.struct(*cols)), lambda _: F.coalesce(F.col(flag), F.lit(False)))
+    return df.select(F.inline(rows))
 
-def valid_deliveries(lines: DataFrame) -> DataFrame:
-    """One row per valid line: the envelope's fields as given, plus parsed times."""
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Each non-blank line with its envelope fields and ``reason`` (NULL when valid).
+
+    The line is parsed once; the Jackson-based checks that tell a malformed
+    line from one with a repeated key run only for lines the variant parser
+    rejected.
+    """
+    line = F.col("line")
     doc = F.col("doc")
+    event_id = value_at(doc, "event_id")
+    exact = F.regexp_extract(line, _PAYLOAD_TEXT, 1)
+    payload_is_object = (exact != "") | is_object(value_at(doc, "payload"))
+    rejected = F.when(
+        _starts_object(line) & F.coalesce(_single_json_value(line), F.lit(False)), "duplicate_key"
+    ).otherwise("malformed")
+    reason = (
+        F.when(doc.isNull(), rejected)
+        .when(~_starts_object(line), "malformed")
+        .when(~is_string(event_id) | (to_text_or_null(event_id) == ""), "no_event_id")
+        .when(~payload_is_object, "bad_payload")
+    )
     fields = {name: to_text_or_null(value_at(doc, name)) for name in ENVELOPE_TEXT_FIELDS}
+    payload_text = F.when(exact != "", exact).otherwise(F.to_json(value_at(doc, "payload")))
     return (
-        classify_lines(lines)
-        .filter(F.col("reason").isNull())
+        lines.filter(~is_blank(line))
+        .withColumn("doc", parsed_line(line))
         .select(
             "source_file",
             "line_no",
             "line",
-            to_text_or_null(value_at(doc, "event_id")).alias("event_id"),
+            reason.alias("reason"),
+            to_text_or_null(event_id).alias("event_id"),
             fields["event_type"].alias("event_type"),
             fields["event_time"].alias("event_time"),
             fields["vendor"].alias("vendor"),
-            _payload_text(F.col("line"), doc).alias("payload"),
+            payload_text.alias("payload"),
             fields["ingested_at"].alias("ingested_at"),
         )
+    )
+
+
+def quarantine(lines: DataFrame) -> DataFrame:
+    """Non-blank lines that cannot be landed, with the first failing reason."""
+    classified = classify_lines(lines).withColumn("_bad", F.col("reason").isNotNull())
+    return rows_where(classified, "_bad").select("source_file", "line_no", "reason", "line")
+
+
+def valid_deliveries(lines: DataFrame) -> DataFrame:
+    """One row per valid line: the envelope's fields as given, plus parsed times."""
+    classified = classify_lines(lines).withColumn("_ok", F.col("reason").isNull())
+    return (
+        rows_where(classified, "_ok")
+        .drop("reason")
         .withColumn("ingested_ts", parse_event_time(F.col("ingested_at")))
         .withColumn("batch_day", source_file_day(F.col("source_file")))
     )

@@ -92,6 +92,15 @@ class AliasBook:
             raise ValueError(f"alias table exceeds {MAX_ALIAS_ROWS} rows; it is configuration")
         return cls([r.asDict() for r in rows])
 
+    def restricted(self, event_types) -> "AliasBook":
+        """The same aliases limited to some event types, so compiled projections stay small."""
+        if event_types is None:
+            return self
+        keep = set(event_types)
+        out = AliasBook([])
+        out.shapes = {k: v for k, v in self.shapes.items() if k[0] in keep}
+        return out
+
     def paths(self, shape, field) -> list[Alias]:
         return self.shapes.get(shape, {}).get(field, [])
 
@@ -187,21 +196,44 @@ def normalized_columns(book: AliasBook) -> dict[str, Column]:
         book, lambda shape: _payload_time(doc, book.paths(shape, "payload_time"))
     ).cast("timestamp")
     cols["drifted"] = _per_shape(book, lambda shape: _drifted(doc, book, shape)).cast("boolean")
+    cols["line_count"] = F.coalesce(
+        _per_shape(book, lambda shape: _line_count(doc, book, shape)), F.lit(0)
+    ).cast("int")
     return cols
 
 
-def vendor_payload_normalize(live_events: DataFrame, book: AliasBook) -> DataFrame:
-    """One typed row per live event of a known shape."""
+def _line_count(doc: Column, book: AliasBook, shape) -> Column | None:
+    lines = _lines(doc, book, shape)
+    return None if lines is None else F.coalesce(F.size(lines), F.lit(0))
+
+
+def basket_skus(doc: Column, book: AliasBook) -> Column:
+    """Distinct non-null SKU texts of an order's lines, sorted; empty when it has none."""
+
+    def build(shape):
+        lines = _lines(doc, book, shape)
+        paths = [a.path for a in book.paths(shape, "line_sku")]
+        if lines is None or not paths:
+            return None
+        skus = F.transform(lines, lambda e: as_text(first_with_value(e, paths)))
+        return F.array_sort(F.array_distinct(F.filter(skus, lambda x: x.isNotNull())))
+
+    return F.coalesce(_per_shape(book, build), F.array().cast("array<string>"))
+
+
+def vendor_payload_normalize(
+    live_events: DataFrame, book: AliasBook, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """One typed row per live event of a known shape.
+
+    ``extra`` names further computed columns to keep, such as ``line_count``.
+    """
     cols = normalized_columns(book)
     shaped = shaped_events(live_events, book).withColumn(
         "event_ts", parse_event_time(F.col("event_time"))
     )
-    return shaped.select(
-        *[
-            cols[c].alias(c) if c in cols else F.col(c)
-            for c in NORMALIZED_COLUMNS
-        ]
-    )
+    names = list(NORMALIZED_COLUMNS) + list(extra)
+    return shaped.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in names])
 
 
 def order_line_items(live_events: DataFrame, book: AliasBook, with_context: bool = False) -> DataFrame:

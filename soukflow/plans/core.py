@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from soukflow.operators import facts, legacy, live_events, raw_log, reference_rules
 from soukflow.session import use_utc
-from soukflow.sources.tables import read_table
+from soukflow.sources.tables import read_table, spread
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(use_utc(spark), tables_dir, "live_lines")
+    return spread(read_table(use_utc(spark), tables_dir, "live_lines"))
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(use_utc(spark), tables_dir, "legacy_records")
+    return spread(read_table(use_utc(spark), tables_dir, "legacy_records"))
 
 
 def live_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

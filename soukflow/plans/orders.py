@@ -52,3 +52,16 @@ def payment_retry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shipment_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_state.shipment_latest_status(facts.fact_shipments(raw_event_log(spark, tables_dir)))
+
+
+def order_event_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from soukflow.operators import timeline
+    from soukflow.operators.reference_rules import order_id_rule, with_doc
+
+    log = with_doc(raw_event_log(spark, tables_dir))
+    events = log.select(
+        "event_id", "event_type", "vendor", "event_ts", order_id_rule(F.col("doc")).alias("order_id")
+    )
+    return timeline.order_event_timeline(events)

@@ -14,10 +14,10 @@ def alias_book(spark: SparkSession, tables_dir: str) -> vendors.AliasBook:
     return vendors.AliasBook.from_table(read_table(use_utc(spark), tables_dir, "field_aliases"))
 
 
-def normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vendors.vendor_payload_normalize(
-        live_feed_ingest(spark, tables_dir), alias_book(spark, tables_dir)
-    )
+def normalized(spark: SparkSession, tables_dir: str, event_types=None, extra=()) -> DataFrame:
+    """Normalised live events; ``event_types`` limits the shapes compiled and kept."""
+    book = alias_book(spark, tables_dir).restricted(event_types)
+    return vendors.vendor_payload_normalize(live_feed_ingest(spark, tables_dir), book, extra)
 
 
 def vendor_payload_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,3 +54,16 @@ def read_fx_rates_csv(spark: SparkSession, path: str) -> DataFrame:
         [T.StructField("rate_date", T.DateType()), T.StructField("usd_ngn", T.DoubleType())]
     )
     return spark.read.schema(csv_schema).option("header", True).csv(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows when the scan yields fewer splits than the cluster has cores.
+
+    Parsing lines is CPU-bound per row.  A large landing area arrives as many
+    files and splits on its own, and is left untouched; a small one that lands
+    as a single file would otherwise be parsed by one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
