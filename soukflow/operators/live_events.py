@@ -120,6 +120,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     fields = {name: to_text_or_null(value_at(doc, name)) for name in ENVELOPE_TEXT_FIELDS}
     payload_text = F.when(exact != "", exact).otherwise(F.to_json(value_at(doc, "payload")))
+    carried = [c for c in lines.columns if c not in ("source_file", "line_no", "line")]
     return (
         lines.filter(~is_blank(line))
         .withColumn("doc", parsed_line(line))
@@ -127,6 +128,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             "source_file",
             "line_no",
             "line",
+            *carried,
             reason.alias("reason"),
             to_text_or_null(event_id).alias("event_id"),
             fields["event_type"].alias("event_type"),
