@@ -163,3 +163,21 @@ def order_balance(order_amounts: DataFrame, event_amounts: DataFrame) -> DataFra
         F.coalesce("refunded_ngn", F.lit(0.0)).alias("refunded_ngn"),
     )
 
+
+
+# Reference SQL (DuckDB dialect) over the ``fx_rates`` table, used to test the jobs above.
+RATE_GAPS_SQL = """
+SELECT rate_date + 1 AS gap_start, next_date - 1 AS gap_end, CAST(next_date - rate_date - 1 AS INTEGER) AS days
+FROM (SELECT rate_date, lead(rate_date) OVER (ORDER BY rate_date) AS next_date FROM fx_rates)
+WHERE next_date - rate_date > 1
+"""
+
+RATE_DAILY_FILLED_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM generate_series(DATE '2023-01-01', DATE '2025-02-28', INTERVAL 1 DAY) t(d)
+)
+SELECT day, r.rate_date, r.usd_ngn, CAST(day - r.rate_date AS INTEGER) AS stale_days
+FROM days
+ASOF LEFT JOIN fx_rates r ON days.day >= r.rate_date
+"""
