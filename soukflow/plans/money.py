@@ -52,3 +52,28 @@ def fx_rate_daily_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fx_rate_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.rate_gaps(rates(spark, tables_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from soukflow.operators import forecast
+
+    return forecast.daily_revenue_forecast(daily_revenue_ngn(spark, tables_dir))
+
+
+def refund_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from soukflow.operators import facts, propensity
+    from soukflow.plans.vendors import line_items
+
+    log = raw_event_log(spark, tables_dir)
+    state = order_state.order_state_with_flag(log)
+    converted = amounts.amounts_in_ngn(amounts.event_money(log), amounts.order_money(state), rates(spark, tables_dir))
+    line_counts = (
+        line_items(spark, tables_dir)
+        .filter((F.col("kind") == "order") & F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    features = propensity.order_features(
+        converted.filter(F.col("kind") == "order"), state, facts.fact_payments(log), line_counts
+    )
+    return propensity.refund_propensity(features, facts.fact_refunds(log))
