@@ -13,18 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soukflow.session import checkpoint_root
+from soukflow.session import cut_lineage
 
 MAX_ROUNDS = 200
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, label)`` where ``label`` is the smallest node of the node's component."""
     both = (
@@ -33,8 +26,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         .filter(F.col("a") != F.col("b"))
         .distinct()
     )
-    both = _checkpointed(both)
-    labels = _checkpointed(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
+    both = cut_lineage(both)
+    labels = cut_lineage(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
     for _ in range(max_rounds):
         neighbour_min = (
             both.join(labels.withColumnRenamed("node", "b"), "b")
@@ -53,7 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
                 F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"),
             )
         )
-        jumped = _checkpointed(jumped)
+        jumped = cut_lineage(jumped)
         changed = (
             jumped.alias("n")
             .join(labels.alias("o"), "node")

@@ -9,7 +9,6 @@ update count, payment count and timing, line count.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -17,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from soukflow.session import cut_lineage
+
 OPEN_WINDOW_DAYS = 14
 NUMERIC_FEATURES = ("log_value", "is_usd", "updates", "payments", "paid_before_created", "lines")
 
@@ -57,7 +58,9 @@ def refund_propensity(features: DataFrame, refunds: DataFrame, open_window: int
     refunded = (
         refunds.filter(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn("label", F.lit(1.0))
     )
-    labelled = features.join(refunded, "order_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
+    labelled = cut_lineage(
+        features.join(refunded, "order_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
+    )
     cutoff = F.date_sub(labelled.select(F.max("created_at")).scalar(), open_window)
     train = labelled.filter(F.to_date("created_at") < cutoff)
     open_orders = labelled.filter((F.to_date("created_at") >= cutoff) & (F.col("label") == 0.0))
@@ -69,11 +72,7 @@ def refund_propensity(features: DataFrame, refunds: DataFrame, open_window: int
             LogisticRegression(maxIter=50, regParam=0.01),
         ]
     )
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = pipeline.fit(train)
-    finally:
-        train.unpersist()
+    model = pipeline.fit(train)
     scored = model.transform(open_orders)
     return scored.select(
         "order_id",

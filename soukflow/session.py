@@ -32,3 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the checkpoint folder and return it with a short lineage.
+
+    Lost executors then recompute from the checkpoint, not from the sources.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
