@@ -11,12 +11,17 @@ into the standard library, run over Arrow batches; hashing stays JVM-side.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 
+# Ship this module's code with its UDFs, so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _canonical_text(text: str | None) -> str | None:
     if text is None:

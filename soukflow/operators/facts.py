@@ -178,3 +178,39 @@ def dim_date(spark: SparkSession, start: str = "2023-01-01", end: str = "2026-12
         F.month("date_id").cast("bigint").alias("month"),
         F.dayofmonth("date_id").cast("bigint").alias("day"),
     )
+
+
+def quality_report_from_log(raw_log: DataFrame) -> DataFrame:
+    """The same four metrics in one pass over the raw log.
+
+    Per order id (NULL ids forming one group, as in ``fact_orders``): whether
+    any order event has it, and how many payment and refund events name it.
+    A payment is an orphan when its id is NULL or no order event has its id.
+    One partial aggregate by id and one global aggregate replace four
+    separate fact plans.
+    """
+    doc = F.col("doc")
+    lowered = F.lower(F.col("event_type"))
+    ev = with_doc(raw_log).select(
+        order_id_rule(doc).alias("order_id"),
+        F.coalesce(lowered.contains("order"), F.lit(False)).alias("is_order"),
+        F.coalesce(lowered.contains("payment"), F.lit(False)).alias("is_payment"),
+        F.coalesce(lowered.contains("refund"), F.lit(False)).alias("is_refund"),
+    )
+    per_id = ev.groupBy("order_id").agg(
+        F.max("is_order").alias("has_order"),
+        F.count_if("is_payment").alias("payments"),
+        F.count_if("is_refund").alias("refunds"),
+    )
+    orphan = F.col("order_id").isNull() | ~F.col("has_order")
+    totals = per_id.agg(
+        F.count_if("has_order").alias("orders"),
+        F.coalesce(F.sum("payments"), F.lit(0)).alias("payments"),
+        F.coalesce(F.sum("refunds"), F.lit(0)).alias("refunds"),
+        F.coalesce(F.sum(F.when(orphan, F.col("payments"))), F.lit(0)).alias("orphans"),
+    )
+    pairs = ", ".join(
+        f"'{name}', CAST({col} AS BIGINT)"
+        for name, col in zip(QUALITY_METRICS, ("orders", "payments", "refunds", "orphans"))
+    )
+    return totals.selectExpr(f"stack(4, {pairs}) AS (metric, value)")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from soukflow.functions.canonical import canonical_json, content_id
 from soukflow.functions.json_values import as_text, first_truthy
+from soukflow.operators.live_events import rows_where
 
 # Feeds in load order; a later feed's type wins for a shared id.
 FEED_ORDER = ("orders", "payments", "shipments", "refunds")
@@ -57,7 +58,8 @@ def legacy_time(payload: Column, ingested_at: Column) -> Column:
 
 def legacy_export_ingest(records: DataFrame, ingested_at: str = DEFAULT_INGESTED_AT) -> DataFrame:
     """One event per distinct content id, in the raw-log envelope shape."""
-    ids = identified_records(records).filter(F.col("event_id").isNotNull())
+    identified = identified_records(records).withColumn("_ok", F.col("event_id").isNotNull())
+    ids = rows_where(identified, "_ok")
     per_id = ids.groupBy("event_id").agg(
         F.max(F.struct(feed_rank(F.col("feed")).alias("rank"), F.col("feed"))).alias("last_feed"),
         F.first("payload").alias("payload"),

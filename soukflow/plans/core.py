@@ -73,10 +73,7 @@ def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = raw_event_log(spark, tables_dir)
-    return facts.quality_report(
-        facts.fact_orders(log), facts.fact_payments(log), facts.fact_refunds(log)
-    )
+    return facts.quality_report_from_log(raw_event_log(spark, tables_dir))
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:

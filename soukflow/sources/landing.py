@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 
+# Ship this module's code with its UDFs, so workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def relative_path(path: Column, root: str) -> Column:
     """A file's path relative to ``root`` (scheme and trailing slashes ignored)."""

@@ -58,3 +58,16 @@ def test_rollup_counts_distinct_ids_and_sums_null_ids(spark):
     )
     row = facts.daily_revenue_report(facts.fact_orders(log)).collect()
     assert [(r.total_orders, r.gross_revenue) for r in row] == [(1, 15.0)]
+
+
+def test_one_pass_report_equals_fact_based_report(spark, tables_dir):
+    from soukflow.plans import core
+
+    log = core.raw_event_log(spark, tables_dir)
+    one_pass = {r.metric: r.value for r in facts.quality_report_from_log(log).collect()}
+    by_facts = {
+        r.metric: r.value
+        for r in facts.quality_report(facts.fact_orders(log), facts.fact_payments(log), facts.fact_refunds(log)).collect()
+    }
+    assert one_pass == by_facts
+    assert list(one_pass) == list(facts.QUALITY_METRICS)
