@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from soukflow.operators import fx
 from soukflow.operators.order_state import created_orders
-from soukflow.operators.reference_rules import (
+from soukflow.operators.loader_rules import (
     amount_rule,
     currency_rule,
     order_id_rule,

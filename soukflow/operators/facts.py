@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soukflow.operators.reference_rules import (
+from soukflow.operators.loader_rules import (
     amount_rule,
     carrier_rule,
     order_id_rule,

@@ -165,7 +165,7 @@ def order_balance(order_amounts: DataFrame, event_amounts: DataFrame) -> DataFra
 
 
 
-# Reference SQL (DuckDB dialect) over the ``fx_rates`` table, used to test the jobs above.
+# DuckDB SQL over the ``fx_rates`` table stating the same results; the tests compare the jobs above with it.
 RATE_GAPS_SQL = """
 SELECT rate_date + 1 AS gap_start, next_date - 1 AS gap_end, CAST(next_date - rate_date - 1 AS INTEGER) AS days
 FROM (SELECT rate_date, lead(rate_date) OVER (ORDER BY rate_date) AS next_date FROM fx_rates)

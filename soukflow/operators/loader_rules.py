@@ -103,7 +103,7 @@ def with_doc(events: DataFrame) -> DataFrame:
     return events.withColumn("doc", payload_doc(F.col("payload")))
 
 
-def reference_field_extraction(raw_log: DataFrame) -> DataFrame:
+def loader_field_extraction(raw_log: DataFrame) -> DataFrame:
     """Per raw event: order id, amount, payment status and refund reason by the rules above."""
     doc = F.col("doc")
     return with_doc(raw_log).select(

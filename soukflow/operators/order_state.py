@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soukflow.functions.text import normalized_status
-from soukflow.operators.reference_rules import (
+from soukflow.operators.loader_rules import (
     amount_rule,
     currency_rule,
     order_id_rule,

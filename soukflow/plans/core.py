@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from soukflow.operators import facts, legacy, live_events, raw_log, reference_rules
+from soukflow.operators import facts, legacy, live_events, raw_log, loader_rules
 from soukflow.session import use_utc
 from soukflow.sources.tables import read_table, spread
 
@@ -43,8 +43,8 @@ def raw_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def reference_field_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reference_rules.reference_field_extraction(raw_event_log(spark, tables_dir))
+def loader_field_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loader_rules.loader_field_extraction(raw_event_log(spark, tables_dir))
 
 
 def warehouse_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def order_event_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from soukflow.operators import timeline
-    from soukflow.operators.reference_rules import order_id_rule, with_doc
+    from soukflow.operators.loader_rules import order_id_rule, with_doc
 
     log = with_doc(raw_event_log(spark, tables_dir))
     events = log.select(

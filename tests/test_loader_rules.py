@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from soukflow.operators import reference_rules as rr
+from soukflow.operators import loader_rules as rr
 
 
 def resolve(spark, payload):
