@@ -144,3 +144,8 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 def table_path(warehouse: str, name: str) -> str:
     return os.path.join(warehouse, name)
+
+
+def read_batch(spark: SparkSession, store: str, batch: str) -> DataFrame:
+    """The rows one batch stored (a partition-pruned read)."""
+    return read_store(spark, store).filter(F.col("batch") == batch)
