@@ -2,7 +2,7 @@
 
 Two generative models, one of the target documents and one of all documents,
 give each hashed one- and two-word n-gram a probability.  A document's log
-importance weight is the sum of its n-grams' log ratios.  Gumbel noise added to
+importance weight adds up its n-grams' log ratios.  Gumbel noise added to
 the weights and a cut at the k-th largest draw k documents without replacement,
 in proportion to their weights.
 """
@@ -10,6 +10,7 @@ in proportion to their weights.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
@@ -21,7 +22,9 @@ from soukflow.llm.words import slices, spaced_words
 from soukflow.session import cut_lineage
 
 BUCKET_BITS = 18
-SMOOTHING = 0.5
+SMOOTHING = 20.0
+#: Longer texts weigh like one average stretch of so many n-grams, or length would decide.
+STRETCH = 512
 MOST_TARGETS = 100_000
 _SLICE_BYTES = 8 << 20
 _BINS = 4096
@@ -35,8 +38,32 @@ def ngram_buckets(text: str | None) -> np.ndarray:
     return (mixed >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def log_ratios(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
-    """Per bucket, the log of its probability in the target documents over that in all documents.
+@dataclass
+class Models:
+    """Per bucket, how often its n-grams occur in all and in the target documents, scaled to the same total."""
+
+    n_all: np.ndarray
+    n_target: np.ndarray
+    scale: float
+    target_ids: frozenset[int]
+
+    def log_weight(self, doc_id: int | None, text: str | None) -> float:
+        """Log probability of the text's average stretch in the target model, over that in the other.
+
+        Its own n-grams are taken out of both models first, or a target
+        document would look like the target by its rare words alone.
+        """
+        buckets = ngram_buckets(text)
+        if not len(buckets):
+            return 0.0
+        distinct, own = np.unique(buckets, return_counts=True)
+        in_target = self.n_target[distinct] - own * (doc_id in self.target_ids)
+        ratios = np.log(in_target * self.scale + SMOOTHING) - np.log(self.n_all[distinct] - own + SMOOTHING)
+        return float((own * ratios).sum() / len(buckets) * min(len(buckets), STRETCH))
+
+
+def learn_models(docs: DataFrame, target_ids: DataFrame) -> Models:
+    """Both models from one pass over all documents.
 
     The target is read from at most ``MOST_TARGETS`` of the ids, chosen by
     hash; all documents count for the other model.
@@ -44,7 +71,8 @@ def log_ratios(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     size = 1 << BUCKET_BITS
     by_hash = target_ids.select(F.col("doc_id").cast("long")).filter("doc_id is not null").distinct()
     chosen = by_hash.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TARGETS)
-    shared = docs.sparkSession.sparkContext.broadcast(frozenset(row.doc_id for row in chosen.collect()))
+    ids = frozenset(row.doc_id for row in chosen.collect())
+    shared = docs.sparkSession.sparkContext.broadcast(ids)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, size), np.int64)
@@ -68,18 +96,18 @@ def log_ratios(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     counts = np.zeros((2, size))
     for row in totals.toLocalIterator():
         counts[:, row.bucket] = row.n_all, row.n_target
-    shares = (counts + SMOOTHING) / (counts.sum(axis=1, keepdims=True) + SMOOTHING * size)
-    return np.log(shares[1] / shares[0])
+    return Models(counts[0], counts[1], counts[0].sum() / max(counts[1].sum(), 1), ids)
 
 
-def importance_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+def importance_weights(docs: DataFrame, models: Models) -> DataFrame:
     """``(doc_id, log_weight)``, one row per row of ``docs``; zero for a text without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
-            weights = [float(shared.value[ngram_buckets(text)].sum()) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(weights)], ["doc_id", "log_weight"])
+            rows = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True)
+            weights = pa.array([shared.value.log_weight(doc_id, text) for doc_id, text in rows], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), weights], ["doc_id", "log_weight"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(weigh, "doc_id long, log_weight double")
@@ -115,7 +143,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, keep_share: float, seed: in
     """
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = cut_lineage(
-        importance_weights(docs, log_ratios(docs, target_ids)).withColumn(
+        importance_weights(docs, learn_models(docs, target_ids)).withColumn(
             "draw", F.col("log_weight") - F.log(-F.log(uniform))
         )
     )
