@@ -8,50 +8,78 @@ is covered by a run of them.  The first place of any line always survives.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh128_digest
 
-from soukflow.llm.words import free_name
+from soukflow.llm.words import free_name, slices
 from soukflow.session import cut_lineage
 
 WINDOW = 3
+_SLICE_BYTES = 4 << 20
 
 
-def _lines(text: Column) -> Column:
-    return F.split(text, "\n", -1)
+def text_windows(text: str) -> Iterator[tuple[list[int], bytes]]:
+    """For each window: its line numbers, from 0, and a 128-bit hash of its lines."""
+    filled = [(at, " ".join(line.split())) for at, line in enumerate(text.split("\n")) if line.strip()]
+    for window in zip(*(filled[k:] for k in range(WINDOW)), strict=False):
+        yield [at for at, _ in window], xxh128_digest("\n".join(line for _, line in window))
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """``(doc_id, lines, key, key2)``: line numbers from 0 and a 128-bit hash of each window.
+    """``(doc_id, lines, key)``: line numbers and hash of each window.
 
-    White space at the ends of a line doesn't count.  Rows without ``doc_id``
-    and texts of fewer lines have no windows.
+    White space within a line counts as one space, at its ends as none.  Rows
+    without ``doc_id`` and texts of fewer lines have no windows.
     """
-    numbered = F.transform(
-        _lines(F.col("text").cast("string")),
-        lambda line, i: F.struct(i.alias("at"), F.trim(F.regexp_replace(line, r"\s+", " ")).alias("line")),
-    )
-    filled = docs.filter("doc_id is not null and text is not null").select(
-        "doc_id", F.filter(numbered, lambda x: x["line"] != "").alias("filled")
-    )
-    starts = F.when(F.size("filled") >= WINDOW, F.sequence(F.lit(1), F.size("filled") - (WINDOW - 1)))
-    windows = filled.select("doc_id", F.transform(starts, lambda i: F.slice("filled", i, WINDOW)).alias("windows"))
-    return windows.select("doc_id", F.explode("windows").alias("w")).select(
-        "doc_id",
-        F.col("w.at").alias("lines"),
-        F.xxhash64("w.line").alias("key"),
-        F.xxhash64(F.lit(WINDOW), F.reverse("w.line")).alias("key2"),
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            rows = [
+                (doc_id, lines, key)
+                for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True)
+                for lines, key in text_windows(text)
+            ]
+            doc_ids, lines, keys = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_ids, pa.int64()), pa.array(lines, pa.list_(pa.int32())), pa.array(keys, pa.binary())],
+                ["doc_id", "lines", "key"],
+            )
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.filter("doc_id is not null and text is not null").mapInArrow(
+        per_batch, "doc_id long, lines array<int>, key binary"
     )
 
 
+def _without_lines(text: Column, removed: Column) -> Column:
+    """The text without the lines of the given numbers; null where either is null."""
+
+    def rest(texts: pd.Series, removed: pd.Series) -> pd.Series:
+        return pd.Series([without_lines(*row) for row in zip(texts, removed, strict=True)], dtype=object)
+
+    return F.pandas_udf(rest, "string")(text, removed)
+
+
+def without_lines(text: str | None, removed: Iterable[int] | None) -> str | None:
+    if text is None or removed is None:
+        return None
+    gone = set(removed)
+    return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, removed)``: for documents that repeat earlier windows, the line numbers to remove."""
     windows = cut_lineage(line_windows(docs))
     place = F.struct("doc_id", F.col("lines")[0].alias("line"))
     first = cut_lineage(
-        windows.groupBy("key", "key2").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
+        windows.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
     )
-    later = windows.join(first.select("key", "key2", "first"), ["key", "key2"]).filter(place > F.col("first"))
+    later = windows.join(first.select("key", "first"), "key").filter(place > F.col("first"))
     return later.select("doc_id", F.explode("lines").alias("line")).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("line")).alias("removed")
     )
@@ -64,22 +92,16 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     none.  A null text stays null and has no lines.  Rows that repeat a
     ``doc_id`` count as one document, so copies of a row are not removed.
     """
-    found = cut_lineage(repeated_lines(docs.select("doc_id", "text")))
-    lines = _lines(F.col("text").cast("string"))
-    removed = F.coalesce("removed", F.array().cast("array<int>"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    text, removed = F.col("text").cast("string"), F.col("removed")
+    rest = _without_lines(F.when(removed.isNotNull(), text), removed)
     return (
         docs.select("doc_id", "text")
-        .join(found, "doc_id", "left")
+        .join(cut_lineage(repeated_lines(docs)), "doc_id", "left")
         .select(
             "doc_id",
-            F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-            removed.alias("removed"),
-            F.when(
-                F.col("removed").isNotNull(), F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-            )
-            .otherwise(F.col("text"))
-            .alias("text"),
+            F.coalesce(F.size(F.split(text, "\n", -1)), F.lit(0)).alias("n_lines"),
+            F.coalesce(removed, F.array().cast("array<int>")).alias("removed"),
+            F.when(removed.isNotNull(), rest).otherwise(text).alias("text"),
         )
     )
 
@@ -87,13 +109,12 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``.  Documents of which no line is left are dropped."""
     removed = free_name(docs.columns, "removed")
-    found = cut_lineage(repeated_lines(docs.select("doc_id", "text"))).withColumnRenamed("removed", removed)
-    lines = _lines(F.col("text").cast("string"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
-    rest = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    found = cut_lineage(repeated_lines(docs)).withColumnRenamed("removed", removed)
+    is_hit = F.col(removed).isNotNull()
+    rest = _without_lines(F.when(is_hit, F.col("text")), F.col(removed))
     return (
         docs.join(found, "doc_id", "left")
-        .withColumn("text", F.when(F.col(removed).isNotNull(), rest).otherwise(F.col("text")))
-        .filter(F.col(removed).isNull() | (F.trim("text") != ""))
+        .withColumn("text", F.when(is_hit, rest).otherwise(F.col("text")))
+        .filter(~is_hit | (F.trim("text") != ""))
         .select(docs.columns)
     )

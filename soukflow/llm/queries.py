@@ -9,10 +9,21 @@ this package in plain columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soukflow.llm import decontamination, importance, language_id, line_windows, packing, simhash
+from soukflow.llm import (
+    decontamination,
+    importance,
+    interpolated_lm,
+    language_id,
+    license_scan,
+    line_windows,
+    packing,
+    simhash,
+    url_trust,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +69,46 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's language, learned from four fifths of the labelled documents."""
     return language_id.identify_languages(_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's host, path, fitting rule and verdict."""
+    return url_trust.judge_urls(_table(spark, tables_dir, "pages"))
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences each document names; ``score`` is the share of its words in licence wording."""
+    found = license_scan.scan_licenses(_table(spark, tables_dir, "documents"))
+    phrases = F.filter("matches", lambda m: m["is_phrase"])
+    starts = F.transform(phrases, lambda m: m["first"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.try_divide("n_covered", "n_words"), F.lit(0.0)).alias("score"),
+    )
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability by a model of six sevenths of the documents."""
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7))
+    part = (
+        F.when(fold == 0, interpolated_lm.DELETED)
+        .when(fold.isNull() | (fold == 2), interpolated_lm.UNSEEN)
+        .otherwise(interpolated_lm.LEARNED)
+    )
+    scores = interpolated_lm.score_texts(_table(spark, tables_dir, "documents"), part)
+    return scores.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), *scores.columns[1:])
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    return vector_search.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
