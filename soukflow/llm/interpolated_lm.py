@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ from xxhash import xxh64_intdigest
 from soukflow.llm.words import slices, spaced_words
 from soukflow.session import cut_lineage
 
-_BLOCK_BYTES = 4 << 20
-_END = np.uint64(xxh64_intdigest(b" end of text "))
+_BLOCK_BYTES = 6 << 20
+#: N-grams are known by hashes of so many bits; the lowest one tells words (odd) from pairs (even).
+_KEY_BITS = 56
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 #: Held-out counts are summed up in steps of an eighth of an octave.
 _STEPS = 8
@@ -41,34 +43,60 @@ BLOCK = "block long, doc_ids array<long>, parts array<int>, lengths array<long>,
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return len(values).to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+    """Compressed by the place of bytes in their numbers, so that leading zeros cost nothing."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little") * np.dtype(kind).itemsize
-    return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), kind) if size else np.empty(0, kind)
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = pa.decompress(data[8:], size * width, "zstd", asbytes=True) if size else b""
+    return np.frombuffer(planes, np.uint8).reshape(width, size).T.copy().view(kind).reshape(size)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def _word_keys(words: list[bytes]) -> np.ndarray:
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    return hashes >> np.uint64(64 - _KEY_BITS) | np.uint64(1)
+
+
+_END = _word_keys([b" end of text "])
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Rows of ``BLOCK``: documents with their part, token counts and tokens as numbers of the block's words."""
+    """Rows of ``BLOCK``: documents with their part, token counts and tokens as numbers of the block's words.
+
+    Blocks with odd numbers hold the ``DELETED`` documents, and no others do.
+    """
+
+    def encoded(batch: pa.RecordBatch, block: int) -> pa.RecordBatch:
+        texts = [np.append(_word_keys(spaced_words(text)), _END) for text in batch.column("text").to_pylist()]
+        words, ids = np.unique(np.concatenate(texts), return_inverse=True)
+        row = {
+            "block": block,
+            "doc_ids": batch.column("doc_id").to_pylist(),
+            "parts": batch.column("part").to_pylist(),
+            "lengths": [len(text) for text in texts],
+            "words": _packed_keys(words),
+            "ids": _packed(ids.astype(np.uint32)),
+        }
+        return pa.RecordBatch.from_pylist([row], schema)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in slices(batches, "text", _BLOCK_BYTES):
-            hashes = []
-            for text in batch.column("text").to_pylist():
-                hashes += [np.fromiter(map(xxh64_intdigest, spaced_words(text)), np.uint64), [_END]]
-            words, ids = np.unique(np.concatenate(hashes).astype(np.uint64), return_inverse=True)
-            row = {
-                "block": block,
-                "doc_ids": batch.column("doc_id").to_pylist(),
-                "parts": batch.column("part").to_pylist(),
-                "lengths": [len(words) + 1 for words in hashes[::2]],
-                "words": _packed(words),
-                "ids": _packed(ids.astype(np.uint32)),
-            }
-            yield pa.RecordBatch.from_pylist([row], schema)
-            block += 1
+            deleted = pc.equal(batch.column("part"), DELETED)
+            for odd, chosen in enumerate((pc.invert(deleted), deleted)):
+                if (part := batch.filter(chosen)).num_rows:
+                    yield encoded(part, block + odd)
+            block += 2
 
     numbers = pa.list_(pa.int64())
     schema = pa.schema(
@@ -91,15 +119,15 @@ class Tokens:
 
     @classmethod
     def of(cls, block: dict) -> Tokens:
-        words, ids = _unpacked(block["words"], np.uint64), _unpacked(block["ids"], np.uint32).astype(np.int64)
+        words, ids = _unpacked_keys(block["words"]), _unpacked(block["ids"], np.uint32).astype(np.int64)
         lengths = np.array(block["lengths"], np.int64)
         starts = np.cumsum(lengths) - lengths
         # a text's first word follows the end of another one
         before = np.r_[0, ids[:-1]]
         before[starts] = np.searchsorted(words, _END)
-        pairs, pair = np.unique((words[before] * _ODD + words[ids]) * _MIX >> np.uint64(1), return_inverse=True)
-        # the lowest bit tells words from pairs
-        keys = np.concatenate([words * _MIX | np.uint64(1), pairs << np.uint64(1)])
+        mixed = (words[before] * _ODD + words[ids]) * _MIX
+        pairs, pair = np.unique(mixed >> np.uint64(65 - _KEY_BITS) << np.uint64(1), return_inverse=True)
+        keys = np.concatenate([words, pairs])
         order = np.argsort(keys)
         place = np.empty(len(keys), np.int64)
         place[order] = np.arange(len(keys))
@@ -120,15 +148,16 @@ def _counts(blocks: DataFrame) -> DataFrame:
     One row per shard has no block, and the number of distinct words learned there.
     """
     shards = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = np.array([(shard << 64) // shards for shard in range(shards)], np.uint64)
+    bounds = np.array([(shard << _KEY_BITS) // shards for shard in range(shards)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
                 tokens = Tokens.of(block)
                 cuts = np.searchsorted(tokens.keys, bounds)[1:]
-                columns = [tokens.keys, tokens.counted(LEARNED), tokens.counted(DELETED)]
-                parts = [[_packed(part) for part in np.split(column, cuts)] for column in columns]
+                counts = [tokens.counted(part) for part in (LEARNED, DELETED)]
+                parts = [[_packed_keys(part) for part in np.split(tokens.keys, cuts)]]
+                parts += [[_packed(part) for part in np.split(column, cuts)] for column in counts]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.arange(shards, dtype=np.int32)),
@@ -139,7 +168,7 @@ def _counts(blocks: DataFrame) -> DataFrame:
                 )
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys = [_unpacked(data, np.uint64) for data in asked["keys"].to_pylist()]
+        keys = [_unpacked_keys(data) for data in asked["keys"].to_pylist()]
         distinct, of = np.unique(np.concatenate(keys), return_inverse=True)
         cuts = np.cumsum([len(k) for k in keys])[:-1]
         totals = []
@@ -241,18 +270,21 @@ def score_texts(docs: DataFrame, part: Column) -> DataFrame:
     n_tokens = {row.parts: row.n for row in sizes}
     n_learned = n_tokens.get(LEARNED, 0)
     n_all = n_learned + n_tokens.get(DELETED, 0)
-    answered = blocks.groupBy("block").cogroup(counts.filter("block is not null").groupBy("block"))
+    counts = counts.filter("block is not null")
+
+    def answered(where: str):
+        return blocks.filter(where).groupBy("block").cogroup(counts.filter(where).groupBy("block"))
 
     def held_out(block: pa.Table, answers: pa.Table) -> pa.Table:
         _, tokens, learned, _ = _answered(block, answers)
-        found, chosen = Estimates.of(tokens, learned, n_learned, n_words), tokens.part == DELETED
+        found = Estimates.of(tokens, learned, n_learned, n_words)
         with np.errstate(divide="ignore"):
-            logs = np.log2(found.estimates[:2, chosen]) * _STEPS
+            logs = np.log2(found.estimates[:2]) * _STEPS
         steps = np.where(np.isfinite(logs), np.round(logs), 1).astype(np.int64)
-        cells, n = np.unique(np.vstack([found.bucket[chosen], steps]), axis=1, return_counts=True)
+        cells, n = np.unique(np.vstack([found.bucket, steps]), axis=1, return_counts=True)
         return pa.table(dict(zip(("bucket", "pair", "word", "n"), map(pa.array, [*cells, n]), strict=True)))
 
-    cells = answered.applyInArrow(held_out, "bucket long, pair long, word long, n long")
+    cells = answered("block % 2 = 1").applyInArrow(held_out, "bucket long, pair long, word long, n long")
     cells = cells.groupBy("bucket", "pair", "word").agg(F.sum("n")).collect()
     weights = learn_weights([tuple(cell) for cell in cells], n_words)
 
@@ -276,6 +308,6 @@ def score_texts(docs: DataFrame, part: Column) -> DataFrame:
             }
         )
 
-    return answered.applyInArrow(
+    return answered("true").applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
