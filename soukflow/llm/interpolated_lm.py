@@ -29,7 +29,7 @@ from xxhash import xxh64_intdigest
 from soukflow.llm.words import slices, spaced_words
 from soukflow.session import cut_lineage
 
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 12 << 20
 #: N-grams are known by hashes of so many bits; the lowest one tells words (odd) from pairs (even).
 _KEY_BITS = 56
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -143,9 +143,9 @@ class Tokens:
 
 
 def _counts(blocks: DataFrame) -> DataFrame:
-    """``(block, shard, learned, deleted, n_words)``: corpus counts of each block's keys, in their order.
+    """``(block, shard, total, learned, n_words)``: corpus counts of each block's keys, in their order.
 
-    One row per shard has no block, and the number of distinct words learned there.
+    Only the held-out blocks are told what was ``learned`` without them.  One row per shard has no block, and the number of distinct words learned there.
     """
     shards = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bounds = np.array([(shard << _KEY_BITS) // shards for shard in range(shards)], np.uint64)
@@ -176,20 +176,21 @@ def _counts(blocks: DataFrame) -> DataFrame:
             own = np.concatenate([_unpacked(data, np.uint32) for data in asked[name].to_pylist()])
             totals.append(np.bincount(of, own, len(distinct)).astype(np.uint64))
         n_words = int(((distinct & np.uint64(1) == 1) & (totals[0] + totals[1] > 0)).sum())
-        size = asked.num_rows
+        size, blocks = asked.num_rows, asked["block"].to_pylist()
+        learned = [_packed(t) if block % 2 else None for t, block in zip(np.split(totals[0][of], cuts), blocks, strict=True)]
         return pa.table(
             {
-                "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()),
+                "block": pa.array([*blocks, None], pa.int64()),
                 "shard": pa.array([asked["shard"][0].as_py()] * (size + 1), pa.int32()),
-                "learned": pa.array([*(_packed(t) for t in np.split(totals[0][of], cuts)), None], pa.binary()),
-                "deleted": pa.array([*(_packed(t) for t in np.split(totals[1][of], cuts)), None], pa.binary()),
+                "total": pa.array([*(_packed(t) for t in np.split((totals[0] + totals[1])[of], cuts)), None], pa.binary()),
+                "learned": pa.array([*learned, None], pa.binary()),
                 "n_words": pa.array([None] * size + [n_words], pa.int64()),
             }
         )
 
     asked = blocks.mapInArrow(ask, "shard int, block long, keys binary, learned binary, deleted binary")
     return asked.groupBy("shard").applyInArrow(
-        answer, "block long, shard int, learned binary, deleted binary, n_words long"
+        answer, "block long, shard int, total binary, learned binary, n_words long"
     )
 
 
@@ -239,13 +240,10 @@ def learn_weights(cells: list[tuple[int, int, int, int]], n_words: int) -> np.nd
     return weights
 
 
-def _answered(block: pa.Table, answers: pa.Table) -> tuple[dict, Tokens, np.ndarray, np.ndarray]:
-    row, answers = block.to_pylist()[0], answers.sort_by("shard")
-    learned, deleted = (
-        np.concatenate([_unpacked(data, np.uint64) for data in answers[name].to_pylist()])
-        for name in ("learned", "deleted")
-    )
-    return row, Tokens.of(row), learned, deleted
+def _answered(block: pa.Table, answers: pa.Table, name: str) -> tuple[dict, Tokens, np.ndarray]:
+    """The block, its tokens and the named counts of their keys."""
+    row, counts = block.to_pylist()[0], answers.sort_by("shard")[name].to_pylist()
+    return row, Tokens.of(row), np.concatenate([_unpacked(data, np.uint64) for data in counts])
 
 
 def score_texts(docs: DataFrame, part: Column) -> DataFrame:
@@ -276,7 +274,7 @@ def score_texts(docs: DataFrame, part: Column) -> DataFrame:
         return blocks.filter(where).groupBy("block").cogroup(counts.filter(where).groupBy("block"))
 
     def held_out(block: pa.Table, answers: pa.Table) -> pa.Table:
-        _, tokens, learned, _ = _answered(block, answers)
+        _, tokens, learned = _answered(block, answers, "learned")
         found = Estimates.of(tokens, learned, n_learned, n_words)
         with np.errstate(divide="ignore"):
             logs = np.log2(found.estimates[:2]) * _STEPS
@@ -289,8 +287,7 @@ def score_texts(docs: DataFrame, part: Column) -> DataFrame:
     weights = learn_weights([tuple(cell) for cell in cells], n_words)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        row, tokens, learned, deleted = _answered(block, answers)
-        total = learned + deleted
+        row, tokens, total = _answered(block, answers, "total")
         found = Estimates.of(tokens, total, n_all, n_words)
         mixture = (weights[found.bucket].T * found.estimates).sum(axis=0)
         of_word = total[tokens.word]
