@@ -1,9 +1,9 @@
 """Daily NGN revenue forecast per vendor.
 
 Each vendor's daily NGN gross (from the corrected order state) is filled with
-zero days over a trailing window, a least-squares line is fitted per vendor
+zero days over the whole history, a least-squares line is fitted per vendor
 from five sums (one aggregate, no collect), and the line is projected over
-the horizon with a weekday factor taken from the same window.  Forecasts are
+the horizon with a weekday factor taken from the same days.  Forecasts are
 floored at zero.
 """
 
@@ -13,19 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HORIZON_DAYS = 14
-WINDOW_DAYS = 56
 
 
-def daily_revenue_forecast(daily_ngn: DataFrame, horizon: int = HORIZON_DAYS, window: int = WINDOW_DAYS) -> DataFrame:
+def daily_revenue_forecast(daily_ngn: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """``daily_ngn`` has order_date, vendor, gross_ngn; returns one row per vendor and future day."""
     series = daily_ngn.filter(F.col("vendor").isNotNull() & F.col("order_date").isNotNull())
-    last = series.select(F.max("order_date")).scalar()
-    first = F.date_sub(F.lit(last), window - 1)
-    recent = series.filter(F.col("order_date") >= first)
-    vendors = recent.select("vendor").distinct()
-    days = vendors.select("vendor", F.explode(F.sequence(first, F.lit(last))).alias("order_date"))
+    first, last = series.agg(F.min("order_date"), F.max("order_date")).first()
+    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
+    vendors = series.select("vendor").distinct()
+    days = vendors.select("vendor", F.explode(F.sequence(first, last)).alias("order_date"))
     filled = (
-        days.join(recent.groupBy("vendor", "order_date").agg(F.sum("gross_ngn").alias("y")), ["vendor", "order_date"], "left")
+        days.join(series.groupBy("vendor", "order_date").agg(F.sum("gross_ngn").alias("y")), ["vendor", "order_date"], "left")
         .withColumn("y", F.coalesce("y", F.lit(0.0)))
         .withColumn("t", F.datediff("order_date", first).cast("double"))
         .withColumn("dow", F.dayofweek("order_date"))
@@ -52,7 +50,7 @@ def daily_revenue_forecast(daily_ngn: DataFrame, horizon: int = HORIZON_DAYS, wi
         "slope",
         "intercept",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
-    ).withColumn("forecast_date", F.date_add(F.lit(last), F.col("step")))
+    ).withColumn("forecast_date", F.date_add(last, F.col("step")))
     return (
         future.withColumn("dow", F.dayofweek("forecast_date"))
         .join(factors, ["vendor", "dow"], "left")
@@ -61,7 +59,7 @@ def daily_revenue_forecast(daily_ngn: DataFrame, horizon: int = HORIZON_DAYS, wi
             "forecast_date",
             F.greatest(
                 F.lit(0.0),
-                (F.col("intercept") + F.col("slope") * (F.lit(window - 1) + F.col("step")))
+                (F.col("intercept") + F.col("slope") * (F.datediff(last, first) + F.col("step")))
                 * F.coalesce("factor", F.lit(1.0)),
             ).alias("forecast_ngn"),
             F.col("step").cast("int").alias("horizon_day"),

@@ -49,14 +49,15 @@ def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
 def with_rate(df: DataFrame, date_col: str, rates: DataFrame) -> DataFrame:
     """Adds ``rate_date`` and ``usd_ngn``: the latest rate on or before ``date_col``.
 
-    Dates before the first rate get NULLs.
+    Dates before the first rate, and NULL dates, get NULLs.
     """
     series = daily_rates(rates)
     last_day = rates.select(F.max("rate_date")).scalar()
     lookup = _maybe_broadcast(series, MAX_BROADCAST_RATE_DAYS).select(
         F.col("day").alias("_day"), "rate_date", "usd_ngn"
     )
-    key = F.least(F.col(date_col), last_day)
+    # least() ignores nulls, and a row without a date has no rate
+    key = F.when(F.col(date_col).isNotNull(), F.least(F.col(date_col), last_day))
     return df.join(lookup, key == F.col("_day"), "left").drop("_day")
 
 

@@ -76,8 +76,11 @@ def legacy_export_ingest(records: DataFrame, ingested_at: str = DEFAULT_INGESTED
 
 
 def legacy_cross_feed_duplicates(records: DataFrame) -> DataFrame:
-    """Content ids carried by more than one export row, with where the copies sit."""
-    ids = identified_records(records)
+    """Content ids carried by more than one export row, with where the copies sit.
+
+    Records that are not readable JSON have no id and are no copies of each other.
+    """
+    ids = rows_where(identified_records(records).withColumn("_ok", F.col("event_id").isNotNull()), "_ok")
     return (
         ids.groupBy("event_id")
         .agg(

@@ -9,7 +9,8 @@ quarantine with the first reason that applies.
 Everything is evaluated JVM-side: the strict single-value test wraps the
 line in a two-element array whose second element is a sentinel, the
 duplicate-key test is the variant parser's own, and the payload's exact text
-is cut out of the line with a possessive, depth-bounded regular expression.
+is cut out of the line with a possessive regular expression, or by counting braces
+where it nests deep.
 """
 
 from __future__ import annotations
@@ -35,14 +36,53 @@ def _json_value_pattern(depth: int) -> str:
     return rf"(?:{_STRING}|{_SCALARS}|\{{(?:{inner}|,)*+\}}|\[(?:{inner}|,)*+\])"
 
 
-# Exact text of the top-level "payload" object; the envelope's other values may
-# nest eight deep and the payload seven deep before the fallback applies.
+# Exact text of the top-level "payload" object, for values that nest a few levels
+# deep; deeper ones are found by counting braces.
 _PAYLOAD_TEXT = (
     rf"^\s*+\{{\s*+(?:{_STRING}\s*+:\s*+{_json_value_pattern(8)}*+\s*+,\s*+)*?"
     rf'"payload"\s*+:\s*+(\{{(?:{_json_value_pattern(6)}|,)*+\}})'
 )
 
 
+_TOKENS = rf'{_STRING}|[{{}}\[\]]|[^"{{}}\[\]]++'
+_SEEKING, _AT_COLON, _AT_VALUE, _INSIDE, _DONE = range(5)
+
+
+def _payload_at_any_depth(line: Column) -> Column:
+    """Exact text of the top-level "payload" object of a valid line, however deep it nests."""
+    start = F.struct(
+        F.lit(1).alias("at"), *(F.lit(0).alias(name) for name in ("depth", "phase", "first", "last"))
+    )
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        phase, closes = state["phase"], (state["phase"] == _INSIDE) & (depth == 1)
+        opens = (phase == _AT_VALUE) & (token == "{")
+        following = (
+            F.when((phase == _SEEKING) & (state["depth"] == 1) & (token == '"payload"'), _AT_COLON)
+            .when((phase == _AT_COLON) & (F.translate(token, " \t\r\n", "") == ":"), _AT_VALUE)
+            .when(opens, _INSIDE)
+            .when(closes, _DONE)
+            .when(phase.isin(_AT_COLON, _AT_VALUE), _SEEKING)
+            .otherwise(phase)
+        )
+        return F.struct(
+            (state["at"] + F.length(token)).alias("at"),
+            depth.alias("depth"),
+            following.alias("phase"),
+            F.when(opens, state["at"]).otherwise(state["first"]).alias("first"),
+            F.when(closes, state["at"]).otherwise(state["last"]).alias("last"),
+        )
+
+    tokens = F.regexp_extract_all(line, F.lit(_TOKENS), F.lit(0))
+    return F.aggregate(
+        tokens,
+        start,
+        step,
+        lambda end: F.when(end["phase"] == _DONE, F.substring(line, end["first"], end["last"] - end["first"] + 1)),
+    )
+
+
 def is_blank(line: Column) -> Column:
     return line.rlike(r"(?U)^\s*$")
 
@@ -119,7 +159,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~payload_is_object, "bad_payload")
     )
     fields = {name: to_text_or_null(value_at(doc, name)) for name in ENVELOPE_TEXT_FIELDS}
-    payload_text = F.when(exact != "", exact).otherwise(F.to_json(value_at(doc, "payload")))
+    payload = value_at(doc, "payload")
+    payload_text = F.when(exact != "", exact).when(
+        is_object(payload), F.coalesce(_payload_at_any_depth(line), F.to_json(payload))
+    )
     carried = [c for c in lines.columns if c not in ("source_file", "line_no", "line")]
     return (
         lines.filter(~is_blank(line))

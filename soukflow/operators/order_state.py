@@ -108,7 +108,7 @@ def daily_revenue_corrected(state: DataFrame) -> DataFrame:
 
 def orders_without_payment(state: DataFrame, payments: DataFrame) -> DataFrame:
     """Created orders whose id equals no payment's order id, whatever the payment's status."""
-    paid = payments.select("order_id").filter(F.col("order_id").isNotNull())
+    paid = payments.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
     return created_orders(state).join(paid, "order_id", "left_anti").select(
         "order_id", "created_at", "vendor", "amount", "currency"
     )

@@ -1,8 +1,8 @@
 """Refund propensity: a logistic model over order features, trained with Spark ML.
 
 Orders created before a cutoff are the training set, labelled by whether any
-refund event names them.  Orders created after the cutoff that have no refund
-yet are the open orders, and each gets a refund probability.  Features are
+refund event names them.  Every order that has no refund yet is open, whatever
+its age, and gets a refund probability.  Features are
 plain per-order aggregates joined on order id: NGN value, currency, vendor,
 update count, payment count and timing, line count.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from soukflow.session import cut_lineage
 
-OPEN_WINDOW_DAYS = 14
+#: Orders of the last days are too young for their label to count.
+UNSETTLED_DAYS = 14
 NUMERIC_FEATURES = ("log_value", "is_usd", "updates", "payments", "paid_before_created", "lines")
 
 
@@ -53,17 +54,17 @@ def order_features(
     )
 
 
-def refund_propensity(features: DataFrame, refunds: DataFrame, open_window: int = OPEN_WINDOW_DAYS) -> DataFrame:
-    """Refund probability of each open order, from a model fitted on older orders."""
+def refund_propensity(features: DataFrame, refunds: DataFrame, unsettled: int = UNSETTLED_DAYS) -> DataFrame:
+    """Refund probability of each order without a refund, from a model fitted on settled orders."""
     refunded = (
         refunds.filter(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn("label", F.lit(1.0))
     )
     labelled = cut_lineage(
         features.join(refunded, "order_id", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
     )
-    cutoff = F.date_sub(labelled.select(F.max("created_at")).scalar(), open_window)
+    cutoff = F.date_sub(labelled.select(F.max("created_at")).scalar(), unsettled)
     train = labelled.filter(F.to_date("created_at") < cutoff)
-    open_orders = labelled.filter((F.to_date("created_at") >= cutoff) & (F.col("label") == 0.0))
+    open_orders = labelled.filter(F.col("label") == 0.0)
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="vendor_name", outputCol="vendor_idx", handleInvalid="keep"),

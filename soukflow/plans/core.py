@@ -74,7 +74,3 @@ def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.quality_report_from_log(raw_event_log(spark, tables_dir))
-
-
-def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facts.dim_date(use_utc(spark))

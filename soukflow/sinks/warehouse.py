@@ -14,6 +14,9 @@ FACT_CLUSTERING = {
     "fact_shipments": (),
 }
 
+#: Fact columns that are not text.
+COLUMN_TYPES = {"event_time": "timestamp", "amount": "double"}
+
 
 def write_fact(df: DataFrame, warehouse: str, name: str) -> str:
     """Replace a fact's whole content, partitioned by the date of ``event_time``.
@@ -43,8 +46,13 @@ def replace_table(df: DataFrame, warehouse: str, name: str) -> str:
 
 
 def read_fact(spark: SparkSession, warehouse: str, name: str, columns) -> DataFrame:
-    """A stored fact without its storage-only partition column."""
-    return spark.read.parquet(os.path.join(warehouse, name)).select(*columns)
+    """A stored fact without its storage-only partition column.
+
+    The schema is declared, as a partitioned fact without rows has no file to
+    read it from.
+    """
+    schema = ", ".join(f"{column} {COLUMN_TYPES.get(column, 'string')}" for column in columns)
+    return spark.read.schema(schema).parquet(os.path.join(warehouse, name)).select(*columns)
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:

@@ -22,12 +22,14 @@ def test_as_of_conversion(spark):
             ("d", dt.date(2023, 1, 30), "NGN", 7.0),
             ("e", dt.date(2023, 1, 30), "usd", 7.0),
             ("f", dt.date(2023, 1, 30), None, 7.0),
+            ("undated", None, "USD", 7.0),
         ],
         "id string, event_date date, currency string, amount double",
     )
     out = {r.id: r for r in fx.convert(rows, rates).collect()}
     assert (out["a"].amount_ngn, out["a"].rate_date) == (1854.0, dt.date(2023, 1, 28))
     assert out["b"].amount_ngn is None and out["b"].rate_date is None
+    assert out["undated"].amount_ngn is None and out["undated"].rate_date is None
     assert out["c"].amount_ngn == 950.0
     assert (out["d"].amount_ngn, out["d"].rate_date) == (7.0, None)
     assert out["e"].amount_ngn is None and out["f"].amount_ngn is None

@@ -91,3 +91,9 @@ def test_unparseable_ingestion_time_loses_to_a_readable_one(lines_df):
     df = lines_df(env(ingested_at="garbage", payload='{"v": 9}'), env(ingested_at="2025-01-01T00:00:00+00:00"))
     row = live_events.live_feed_ingest(df).collect()[0]
     assert row.ingested_at == "2025-01-01T00:00:00+00:00"
+
+
+def test_deeply_nested_payload_keeps_its_exact_text(lines_df):
+    payload = '{ "z" :1, "note": "} \\" payload", "a": ' + '{"b":[' * 12 + '"payload" ' + "]}" * 12 + ',  "é":2.50 }'
+    row = live_events.live_feed_ingest(lines_df(env(payload=payload, note='"payload"'))).collect()[0]
+    assert row.payload == payload
