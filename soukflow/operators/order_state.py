@@ -20,6 +20,7 @@ from soukflow.operators.loader_rules import (
     routed,
     with_doc,
 )
+from soukflow.session import cut_lineage
 
 ORDER_STATE_COLUMNS = (
     "order_id",
@@ -115,8 +116,11 @@ def orders_without_payment(state: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def orphan_refunds(refunds: DataFrame, state: DataFrame) -> DataFrame:
-    """Refunds whose order id is NULL or names no created order."""
-    known = created_orders(state).select("order_id")
+    """Refunds whose order id is NULL or names no created order.
+
+    The known ids are stored first, so that the join can split a busy order's refunds.
+    """
+    known = cut_lineage(created_orders(state).select("order_id"))
     return refunds.join(known, "order_id", "left_anti").select(
         "event_id", "order_id", "event_time", "amount", "reason", "vendor"
     )
@@ -147,11 +151,14 @@ def payment_lead_time(state: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def delivery_lead_time(state: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Hours from creation to the first DELIVERED shipment event at or after it."""
+    """Hours from creation to the first DELIVERED shipment event at or after it.
+
+    The creations are stored first, so that the join can split a busy order's shipments.
+    """
     delivered = shipments.filter(
         (F.col("status") == "DELIVERED") & F.col("order_id").isNotNull()
     ).select("order_id", F.col("event_time").alias("delivered_time"))
-    created = state.filter(F.col("created_at").isNotNull()).select("order_id", "vendor", "created_at")
+    created = cut_lineage(state.filter(F.col("created_at").isNotNull()).select("order_id", "vendor", "created_at"))
     return (
         created.join(delivered, "order_id")
         .filter(F.col("delivered_time") >= F.col("created_at"))
@@ -173,16 +180,20 @@ def counted_payment(status: Column) -> Column:
 
 
 def payment_retry_audit(payments: DataFrame) -> DataFrame:
-    """Orders with a failed payment, and whether and when a successful one followed."""
+    """Orders with a failed payment, and whether and when a successful one followed.
+
+    The orders are stored first, so that the join can split a busy order's payments.
+    """
     status = normalized_status(F.col("status"))
     p = payments.filter(F.col("order_id").isNotNull()).select(
         "order_id", "event_time", status.alias("st")
     )
-    per_order = p.groupBy("order_id").agg(
+    totals = p.groupBy("order_id").agg(
         F.count_if(F.col("st") == "FAILED").alias("failed"),
         F.count_if(F.col("st") == "SUCCESS").alias("succeeded"),
         F.min(F.when(F.col("st") == "FAILED", F.col("event_time"))).alias("first_failed_at"),
-    ).filter(F.col("failed") > 0)
+    )
+    per_order = cut_lineage(totals.filter(F.col("failed") > 0))
     successes = p.filter(F.col("st") == "SUCCESS").select(
         "order_id", F.col("event_time").alias("success_time")
     )

@@ -64,32 +64,48 @@ def stored_raw_log(spark: SparkSession, where: Locations) -> DataFrame:
     return with_parsed_times(raw_log_store.read_raw_log(spark, where.store)).select(*RAW_LOG_COLUMNS)
 
 
+def stored_deliveries(spark: SparkSession, where: Locations) -> DataFrame:
+    """Every stored delivery, also those that a later one replaced, shaped as raw-log rows."""
+    return with_parsed_times(raw_log_store.read_store(spark, where.store)).select(*RAW_LOG_COLUMNS)
+
+
+#: What each fact is built by from the raw log, and its columns.
+FACTS = {
+    "fact_orders": (facts.fact_orders, facts.FACT_ORDERS_COLUMNS),
+    "fact_payments": (facts.fact_payments, facts.FACT_PAYMENTS_COLUMNS),
+    "fact_refunds": (facts.fact_refunds, facts.FACT_REFUNDS_COLUMNS),
+    "fact_shipments": (facts.fact_shipments, facts.FACT_SHIPMENTS_COLUMNS),
+}
+
+
+def write_facts(log: DataFrame, where: Locations, *names: str) -> None:
+    """Replace the named facts, each built from ``log``."""
+    for name in names:
+        build, _ = FACTS[name]
+        warehouse.write_fact(build(log), where.warehouse, name)
+
+
+def write_daily_revenue(spark: SparkSession, where: Locations) -> None:
+    """Replace the daily rollup from the stored orders."""
+    orders = stored_fact(spark, where, "fact_orders")
+    warehouse.replace_table(facts.fact_order_daily(orders), where.warehouse, "fact_order_daily")
+
+
 def rebuild_warehouse(spark: SparkSession, where: Locations) -> None:
     """Replace the four facts, the calendar and the daily rollup from the stored log."""
     log = stored_raw_log(spark, where).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        warehouse.write_fact(facts.fact_orders(log), where.warehouse, "fact_orders")
-        warehouse.write_fact(facts.fact_payments(log), where.warehouse, "fact_payments")
-        warehouse.write_fact(facts.fact_refunds(log), where.warehouse, "fact_refunds")
-        warehouse.write_fact(facts.fact_shipments(log), where.warehouse, "fact_shipments")
+        write_facts(log, where, *FACTS)
     finally:
         log.unpersist()
     warehouse.replace_table(facts.dim_date(spark), where.warehouse, "dim_date")
-    orders = stored_fact(spark, where, "fact_orders")
-    warehouse.replace_table(facts.fact_order_daily(orders), where.warehouse, "fact_order_daily")
+    write_daily_revenue(spark, where)
     warehouse.replace_table(quality_report(spark, where), where.warehouse, "quality_report")
 
 
-FACT_COLUMNS = {
-    "fact_orders": facts.FACT_ORDERS_COLUMNS,
-    "fact_payments": facts.FACT_PAYMENTS_COLUMNS,
-    "fact_refunds": facts.FACT_REFUNDS_COLUMNS,
-    "fact_shipments": facts.FACT_SHIPMENTS_COLUMNS,
-}
-
-
 def stored_fact(spark: SparkSession, where: Locations, name: str) -> DataFrame:
-    return warehouse.read_fact(spark, where.warehouse, name, FACT_COLUMNS[name])
+    _, columns = FACTS[name]
+    return warehouse.read_fact(spark, where.warehouse, name, columns)
 
 
 def quality_report(spark: SparkSession, where: Locations) -> DataFrame:

@@ -1,9 +1,10 @@
 """Order state and its daily rollup maintained by merging batches.
 
-A batch touches some orders.  Their state is recomputed from every stored
-event of those orders (a semi join on the touched ids), which makes the merge
-idempotent and lets a later-arriving but earlier-timed creation land where it
-belongs.  Untouched rows are carried over from the previous version.  The
+A batch touches the orders that its events name, and those that earlier
+deliveries of the same events named.  Their state is recomputed from every
+stored event of those orders (a semi join on the touched ids), which makes the
+merge idempotent and lets a later-arriving but earlier-timed creation land where
+it belongs.  Untouched rows are carried over from the previous version.  The
 rollup is merged the same way for the creation dates the touched orders had
 before and after the batch.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from soukflow.operators import order_state
+from soukflow.session import cut_lineage
 from soukflow.sinks import versioned
 
 STATE_SCHEMA = T.StructType(
@@ -39,14 +41,25 @@ ROLLUP_SCHEMA = T.StructType(
 )
 
 
-def touched_orders(batch_log: DataFrame) -> DataFrame:
-    """Distinct order ids of the order events in a batch."""
-    return order_state.order_state_events(batch_log).select("order_id").distinct()
+def touched_orders(batch: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Distinct order ids that any stored delivery of the batch's events names.
 
+    A redelivery may name another order than the delivery it replaces; both
+    orders change then.
+    """
+    again = deliveries.join(batch.select("event_id"), "event_id", "left_semi")
+    return order_state.order_state_events(again).select("order_id").distinct()
 
-def merge_state(spark: SparkSession, full_log: DataFrame, batch_log: DataFrame, state_path: str) -> DataFrame:
-    """Write the next state version after applying ``batch_log``; returns the touched ids."""
-    touched = touched_orders(batch_log)
+
+def merge_state(
+    spark: SparkSession, full_log: DataFrame, deliveries: DataFrame, batch: DataFrame, state_path: str
+) -> DataFrame:
+    """Write the next state version after a landed batch; returns the touched ids.
+
+    ``batch`` holds the batch's ``event_id`` values, ``deliveries`` every stored
+    delivery and ``full_log`` the one that counts per event.
+    """
+    touched = cut_lineage(touched_orders(batch, deliveries))
     previous = versioned.read_current(spark, state_path, STATE_SCHEMA)
     events = order_state.order_state_events(full_log).join(touched, "order_id", "left_semi")
     recomputed = order_state.flatten_state(

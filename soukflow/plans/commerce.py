@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soukflow.operators import audits, commerce, skus, vendors
-from soukflow.plans.core import live_feed_ingest
+from soukflow.plans.core import landed_live_events
 from soukflow.plans.vendors import alias_book, line_items, normalized
 
 
@@ -48,7 +48,7 @@ def approx_order_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def ingest_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return commerce.ingest_lag_quantiles(audits.with_times(live_feed_ingest(spark, tables_dir)))
+    return commerce.ingest_lag_quantiles(audits.with_times(landed_live_events(spark, tables_dir)))
 
 
 def sku_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def sku_refund_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sku_copurchase_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     book = alias_book(spark, tables_dir).restricted(["order_created"])
-    orders = live_feed_ingest(spark, tables_dir).filter(F.col("event_type") == "order_created")
+    orders = landed_live_events(spark, tables_dir).filter(F.col("event_type") == "order_created")
     baskets = vendors.shaped_events(orders, book).select(
         vendors.basket_skus(F.col("doc"), book).alias("skus")
     )

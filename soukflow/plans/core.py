@@ -1,11 +1,20 @@
-"""Landing and warehouse jobs over the input tables."""
+"""Landing and warehouse jobs over the input tables.
+
+Each job lands its input once in a fresh folder below the session's checkpoint
+root and works on what it reads back, so the raw lines are parsed once however
+often a plan uses them, and joins can split busy orders over many tasks.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from soukflow.operators import facts, legacy, live_events, raw_log, loader_rules
-from soukflow.session import use_utc
+from soukflow.operators import facts, legacy, loader_rules, raw_log, refresh
+from soukflow.operators.live_events import ENVELOPE_COLUMNS
+from soukflow.operators.refresh import Locations
+from soukflow.session import scratch_dir, use_utc
+from soukflow.sinks import raw_log_store
 from soukflow.sources.tables import read_table, spread
 
 
@@ -17,16 +26,30 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(use_utc(spark), tables_dir, "legacy_records"))
 
 
+def landed_live_events(spark: SparkSession, tables_dir: str, with_quarantine: bool = False) -> DataFrame:
+    """The live events, stored as one batch of the raw log: one row per event id."""
+    where = Locations.under(scratch_dir(spark, "live-events"))
+    quarantine = where.quarantine if with_quarantine else None
+    raw_log_store.upsert_live_batch(lines(spark, tables_dir), where.store, "live", quarantine)
+    return spread(raw_log_store.read_batch(spark, where.store, "live").select(*ENVELOPE_COLUMNS, "deliveries"))
+
+
 def live_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live_events.live_feed_ingest(lines(spark, tables_dir))
+    """The landed live events; lines that cannot be landed are stored apart with their reason."""
+    return landed_live_events(spark, tables_dir, with_quarantine=True)
 
 
 def live_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return live_events.quarantine(lines(spark, tables_dir))
+    where = Locations.under(scratch_dir(spark, "quarantine"))
+    raw_log_store.write_quarantine(lines(spark, tables_dir), where.quarantine, F.lit("live"))
+    return raw_log_store.read_quarantine(spark, where.quarantine)
 
 
 def legacy_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return legacy.legacy_export_ingest(records(spark, tables_dir))
+    """The legacy events, stored as one batch of the raw log."""
+    where = Locations.under(scratch_dir(spark, "legacy-events"))
+    refresh.land(spark, None, records(spark, tables_dir), where)
+    return spread(raw_log_store.read_batch(spark, where.store, "legacy").select(*ENVELOPE_COLUMNS))
 
 
 def legacy_cross_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +62,7 @@ def legacy_time_fallback_audit(spark: SparkSession, tables_dir: str) -> DataFram
 
 def raw_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_log.raw_event_log(
-        legacy_export_ingest(spark, tables_dir), live_feed_ingest(spark, tables_dir)
+        legacy_export_ingest(spark, tables_dir), landed_live_events(spark, tables_dir)
     )
 
 
@@ -47,29 +70,47 @@ def loader_field_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loader_rules.loader_field_extraction(raw_event_log(spark, tables_dir))
 
 
+def loaded_facts(spark: SparkSession, tables_dir: str, *names: str) -> Locations:
+    """Where the named facts are stored, freshly built from the raw log."""
+    where = Locations.under(scratch_dir(spark, "facts"))
+    refresh.write_facts(raw_event_log(spark, tables_dir), where, *names)
+    return where
+
+
+def _fact(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return refresh.stored_fact(spark, loaded_facts(spark, tables_dir, name), name)
+
+
 def warehouse_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facts.fact_orders(raw_event_log(spark, tables_dir))
+    """Loads orders, payments and refunds; returns the stored orders."""
+    where = loaded_facts(spark, tables_dir, "fact_orders", "fact_payments", "fact_refunds")
+    return refresh.stored_fact(spark, where, "fact_orders")
 
 
 def fact_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facts.fact_payments(raw_event_log(spark, tables_dir))
+    return _fact(spark, tables_dir, "fact_payments")
 
 
 def fact_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facts.fact_refunds(raw_event_log(spark, tables_dir))
+    return _fact(spark, tables_dir, "fact_refunds")
 
 
 def fact_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facts.fact_shipments(raw_event_log(spark, tables_dir))
+    return _fact(spark, tables_dir, "fact_shipments")
 
 
 def daily_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facts.daily_revenue_report(warehouse_fact_load(spark, tables_dir))
+    """Loads the orders and their daily rollup; returns the stored rollup, newest date first."""
+    where = loaded_facts(spark, tables_dir, "fact_orders")
+    refresh.write_daily_revenue(spark, where)
+    return refresh.daily_revenue(spark, where)
 
 
 def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = raw_event_log(spark, tables_dir)
-    return facts.orphan_payments(facts.fact_payments(log), facts.fact_orders(log))
+    where = loaded_facts(spark, tables_dir, "fact_orders", "fact_payments")
+    return facts.orphan_payments(
+        refresh.stored_fact(spark, where, "fact_payments"), refresh.stored_fact(spark, where, "fact_orders")
+    )
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

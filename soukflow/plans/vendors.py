@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from soukflow.operators import vendors
-from soukflow.plans.core import live_feed_ingest
+from soukflow.plans.core import landed_live_events
 from soukflow.session import use_utc
 from soukflow.sources.tables import read_table
 
@@ -17,7 +17,7 @@ def alias_book(spark: SparkSession, tables_dir: str) -> vendors.AliasBook:
 def normalized(spark: SparkSession, tables_dir: str, event_types=None, extra=()) -> DataFrame:
     """Normalised live events; ``event_types`` limits the shapes compiled and kept."""
     book = alias_book(spark, tables_dir).restricted(event_types)
-    return vendors.vendor_payload_normalize(live_feed_ingest(spark, tables_dir), book, extra)
+    return vendors.vendor_payload_normalize(landed_live_events(spark, tables_dir), book, extra)
 
 
 def vendor_payload_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def vendor_payload_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_items(spark: SparkSession, tables_dir: str, with_context: bool = False) -> DataFrame:
     return vendors.order_line_items(
-        live_feed_ingest(spark, tables_dir), alias_book(spark, tables_dir), with_context
+        landed_live_events(spark, tables_dir), alias_book(spark, tables_dir), with_context
     )
 
 

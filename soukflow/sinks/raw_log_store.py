@@ -75,7 +75,7 @@ def upsert_live_batches(lines: DataFrame, store: str, batch_of: F.Column, quaran
         F.lit("live").alias("source"),
         F.col("_batch").alias("batch"),
     )
-    _write(rows, store)
+    _write(rows.hint("rebalance", F.col("batch")), store)
     if quarantine_dir is not None:
         write_quarantine(tagged, quarantine_dir, F.col("_batch"))
 

@@ -22,14 +22,15 @@ def write_fact(df: DataFrame, warehouse: str, name: str) -> str:
     """Replace a fact's whole content, partitioned by the date of ``event_time``.
 
     A full replacement, not a dynamic partition overwrite: an order that moved
-    to another date must not leave a stale row behind.  Rows are sorted by
-    date and the fact's clustering keys within each task, so each task writes
-    few files per date and readers can skip row groups.
+    to another date must not leave a stale row behind.  Each date's rows are
+    brought together, large dates in several parts, so that a date has few
+    files; sorted by the clustering keys, their row groups can be skipped.
     """
     path = os.path.join(warehouse, name)
     keys = FACT_CLUSTERING.get(name, ())
     (
         df.withColumn("event_date", F.to_date("event_time"))
+        .hint("rebalance", F.col("event_date"))
         .sortWithinPartitions("event_date", *keys)
         .write.mode("overwrite")
         .partitionBy("event_date")

@@ -36,16 +36,18 @@ def start_live_stream(
     after_batch: Callable[[SparkSession, DataFrame], None] | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    pattern: str = "*.jsonl",
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the present files are landed.
 
     ``after_batch(spark, batch_lines)`` runs after a batch is landed.
+    ``pattern`` is what names of files to land look like.
     """
     reader = (
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.jsonl")
+        .option("pathGlobFilter", pattern)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
