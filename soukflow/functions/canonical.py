@@ -41,3 +41,27 @@ def canonical_json(records: pd.Series) -> pd.Series:
 def content_id(canonical: Column) -> Column:
     """Lower-case hex SHA-256 of the canonical text's UTF-8 bytes."""
     return F.sha2(canonical, 256)
+
+
+def _mended_text(line: str) -> str | None:
+    try:
+        event = json.loads(line)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(event, dict):
+        return None
+    if isinstance(event.get("payload"), str):
+        try:
+            event["payload"] = json.loads(event["payload"])
+        except (ValueError, RecursionError):
+            return None
+    return json.dumps(event, sort_keys=True)
+
+
+@F.pandas_udf(T.StringType())
+def mended_json(lines: pd.Series) -> pd.Series:
+    """Canonical text of each JSON object, where the last of repeated keys counts and a payload in quotes is unpacked.
+
+    NULL when the line, or the quoted payload, is not JSON.
+    """
+    return lines.map(_mended_text)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from soukflow.session import cut_lineage
 
 # Upper bound on broadcast rate rows: one row per day for about 270 years.
 MAX_BROADCAST_RATE_DAYS = 100_000
@@ -165,6 +166,32 @@ def order_balance(order_amounts: DataFrame, event_amounts: DataFrame) -> DataFra
     )
 
 
+def refund_fx_difference(refunds: DataFrame, orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """What each refund of a USD order cost in NGN beyond the rate of the order's day.
+
+    Both inputs are money rows: one per refund event and one per created order.
+    The orders are stored first, so that the join can split a busy order's refunds.
+    """
+    in_usd = F.col("currency") == "USD"
+    dated = orders.filter(in_usd).select("order_id", F.col("event_date").alias("order_date"))
+    rated = cut_lineage(
+        with_rate(dated, "order_date", rates).select("order_id", "order_date", F.col("usd_ngn").alias("order_rate"))
+    )
+    return (
+        with_rate(refunds.filter(in_usd).select("id", "order_id", "amount", "event_date"), "event_date", rates)
+        .join(rated, "order_id")
+        .select(
+            F.col("id").alias("event_id"),
+            "order_id",
+            "amount",
+            "order_date",
+            F.col("event_date").alias("refund_date"),
+            "order_rate",
+            F.col("usd_ngn").alias("refund_rate"),
+            (F.col("amount") * (F.col("usd_ngn") - F.col("order_rate"))).alias("difference_ngn"),
+        )
+    )
+
 
 # DuckDB SQL over the ``fx_rates`` table stating the same results; the tests compare the jobs above with it.
 RATE_GAPS_SQL = """

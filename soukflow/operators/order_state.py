@@ -37,8 +37,8 @@ def is_update(event_type: Column) -> Column:
     return F.lower(event_type).contains("update")
 
 
-def order_state_events(raw_log: DataFrame) -> DataFrame:
-    """Order events with a non-null order id, reduced to what the state needs."""
+def order_state_events(raw_log: DataFrame, *carried: str) -> DataFrame:
+    """Order events with a non-null order id, reduced to what the state needs and the ``carried`` columns."""
     doc = F.col("doc")
     return (
         with_doc(routed(raw_log, "order"))
@@ -50,6 +50,7 @@ def order_state_events(raw_log: DataFrame) -> DataFrame:
             order_id_rule(doc).alias("order_id"),
             amount_rule(doc).alias("amount"),
             currency_rule(doc).alias("currency"),
+            *carried,
         )
         .filter(F.col("order_id").isNotNull())
     )

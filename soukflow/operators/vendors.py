@@ -292,8 +292,8 @@ def with_vendor_fields(live_events: DataFrame, book: AliasBook) -> DataFrame:
     )
 
 
-def expected_keys(book: AliasBook) -> Column:
-    """Per shape, the base shape's top-level keys (line entry fields excepted)."""
+def top_level_keys(book: AliasBook, preference: int) -> Column:
+    """Per shape, the top-level keys of the paths of one preference (line entry fields excepted)."""
 
     def build(shape):
         keys = sorted(
@@ -302,9 +302,14 @@ def expected_keys(book: AliasBook) -> Column:
                 for field, paths in book.shapes[shape].items()
                 if not field.startswith("line_")
                 for a in paths
-                if a.preference == 1
+                if a.preference == preference
             }
         )
-        return F.array(*[F.lit(k) for k in keys])
+        return F.array(*[F.lit(k) for k in keys]).cast("array<string>")
 
     return _per_shape(book, build)
+
+
+def expected_keys(book: AliasBook) -> Column:
+    """Per shape, the base shape's top-level keys."""
+    return top_level_keys(book, 1)

@@ -7,14 +7,16 @@ often a plan uses them, and joins can split busy orders over many tasks.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soukflow.operators import facts, legacy, loader_rules, raw_log, refresh
+from soukflow.operators import facts, legacy, loader_rules, raw_log, reconciliation, refresh
 from soukflow.operators.live_events import ENVELOPE_COLUMNS
 from soukflow.operators.refresh import Locations
 from soukflow.session import scratch_dir, use_utc
-from soukflow.sinks import raw_log_store
+from soukflow.sinks import catalog, raw_log_store
 from soukflow.sources.tables import read_table, spread
 
 
@@ -115,3 +117,19 @@ def orphan_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.quality_report_from_log(raw_event_log(spark, tables_dir))
+
+
+def warehouse_data_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the declared fact tables of a new database; returns their columns with descriptions and nulls."""
+    location = scratch_dir(spark, "warehouse")
+    database = os.path.basename(location).replace("-", "_")
+    catalog.create_facts(spark, database, location)
+    log = raw_event_log(spark, tables_dir)
+    for table, (build, _) in refresh.FACTS.items():
+        catalog.load_fact(build(log), database, table)
+    return catalog.data_dictionary(spark, database)
+
+
+def landing_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every line of every landed file went."""
+    return reconciliation.landing_file_reconciliation(lines(spark, tables_dir), records(spark, tables_dir))

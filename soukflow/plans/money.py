@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from soukflow.operators import amounts, fx, order_state
 from soukflow.plans.core import raw_event_log
 from soukflow.session import use_utc
-from soukflow.sources.tables import read_table
+from soukflow.sources.tables import read_fx_rates_csv, read_table
 
 
 def rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,6 +46,15 @@ def order_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refund_fx_difference(spark: SparkSession, tables_dir: str, rates_csv: str | None = None) -> DataFrame:
+    """Exchange gain or loss on refunds of USD orders; rates come from CSV files where ``rates_csv`` names some."""
+    log = raw_event_log(spark, tables_dir)
+    refunds = amounts.event_money(log).filter(F.col("kind") == "refund")
+    orders = amounts.order_money(order_state.order_state_with_flag(log))
+    known = read_fx_rates_csv(spark, rates_csv) if rates_csv else rates(spark, tables_dir)
+    return fx.refund_fx_difference(refunds, orders, known)
+
+
 def fx_rate_daily_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.rate_daily_filled(rates(spark, tables_dir))
 

@@ -46,6 +46,12 @@ def _write(rows: DataFrame, store: str) -> None:
     )
 
 
+def replace_batch(rows: DataFrame, store: str, batch: str) -> None:
+    """Store ``rows`` as the whole content of one batch, also when there are none."""
+    columns = [f.name for f in STORE_SCHEMA.fields if f.name != "batch"]
+    rows.select(*columns).write.mode("overwrite").parquet(os.path.join(store, f"batch={batch}"))
+
+
 def upsert_live_batch(lines: DataFrame, store: str, batch: str, quarantine_dir: str | None = None) -> None:
     """Land one batch of live lines; bad lines go to ``quarantine_dir`` under the same batch."""
     rows = batch_deliveries(lines).withColumn("source", F.lit("live")).withColumn("batch", F.lit(batch))

@@ -6,11 +6,13 @@ import json
 import sys
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql import types as T
 
+from soukflow.session import cut_lineage
+
 # Ship this module's code with its UDFs, so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,33 +27,42 @@ def _escape(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 
 
-def split_file_lines(files: DataFrame, root: str) -> DataFrame:
-    """``(path, text)`` rows of whole files -> ``(source_file, line_no, line)``.
+def located(text: DataFrame) -> DataFrame:
+    """``(path, start, line)`` of a text source's lines: their file and the start of the block they were read in."""
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").alias("line"),
+    )
+
+
+def numbered(lines: DataFrame, root: str) -> DataFrame:
+    """``(source_file, line_no, line)`` from ``located`` lines of files below ``root``.
 
-    Line numbers are 1-based; a final newline does not add a line.
+    A line's number, from 1, is its place in its block after all lines of the
+    file's earlier blocks; a final newline does not add a line.
     """
-    text = F.regexp_replace("text", r"\n$", "")
-    return files.select(
+    block = ["path", "start"]
+    lines = cut_lineage(lines.withColumn("at", F.monotonically_increasing_id()))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*block).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    offsets = blocks.select(*block, "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(offsets, block).select(
         relative_path(F.col("path"), root).alias("source_file"),
-        F.posexplode(F.split(text, "\n")).alias("pos", "line"),
-    ).select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+        (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"),
+        "line",
+    )
 
 
 def read_landing_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every ``*.jsonl`` file below ``root``, with its file and line number.
 
-    Each file is read whole by one task, which is what gives lines their
-    numbers; collectors therefore rotate files daily, and a landing area of
-    any size is many such files.
+    Files are read in blocks, so many tasks share a large one.
     """
-    files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.jsonl")
-        .text(root)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+    text = (
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).option("pathGlobFilter", "*.jsonl")
     )
-    return split_file_lines(files, root)
+    return numbered(located(text.text(root)), root)
 
 
 def _elements(text: str) -> list[tuple[int, str]]:
@@ -85,10 +96,9 @@ def read_json_array_exports(spark: SparkSession, root: str, pattern: str = "*.js
     arrive as many numbered files.  Element texts are kept byte for byte.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
-        .text(root)
+        .text(root, wholetext=True)
         .select(relative_path(F.col("_metadata.file_path"), root).alias("dump_file"), "value")
     )
     return files.select("dump_file", F.explode(_array_elements("value")).alias("e")).select(

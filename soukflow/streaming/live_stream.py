@@ -15,12 +15,11 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from soukflow.operators.refresh import Locations
 from soukflow.sinks import raw_log_store
-from soukflow.sources.landing import split_file_lines
+from soukflow.sources.landing import located, numbered
 
 
 def stream_batch_id(checkpoint: str, epoch: int) -> str:
@@ -45,24 +44,22 @@ def start_live_stream(
     """
     reader = (
         spark.readStream.format("text")
-        .option("wholetext", True)
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_root).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
-    )
+    arriving = located(reader.load(landing_root))
 
     def land(batch: DataFrame, epoch: int) -> None:
-        lines = split_file_lines(batch, landing_root)
+        lines = numbered(batch, landing_root)
         raw_log_store.upsert_live_batch(
             lines, where.store, stream_batch_id(checkpoint, epoch), where.quarantine
         )
         if after_batch is not None:
             after_batch(batch.sparkSession, lines)
 
-    writer = files.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    writer = arriving.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
