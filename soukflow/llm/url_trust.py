@@ -1,10 +1,11 @@
 """Judges URLs by rules and, where no rule fits, by trust that spreads over links between hosts.
 
 Personalised PageRank carries trust from hosts whose judged pages are allowed
-along their links, and distrust from mostly blocked hosts against the links: who
-links to a bad host is suspect.  Hosts are linked by the absolute links in
-their pages, and a host with its parent domain in both directions.  A host is
-blocked when distrust outweighs trust by more than a threshold.
+along their links, and distrust from hosts with blocked pages against the links:
+a host is as suspect as the hosts it links to are on average, however many others
+link to them.  Hosts are linked by the absolute links in their pages, and a host
+with its parent domain in both directions.  A host is blocked when the share of
+distrust in all that reached it exceeds a threshold.
 """
 
 from __future__ import annotations
@@ -70,15 +71,15 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
     """``(host, trust, distrust)`` after so many rounds from ``seeds`` with the same columns.
 
-    Trust flows from ``src`` to ``dst``, distrust back; each is split evenly
-    over a host's links.
+    Trust flows from ``src`` to ``dst``, split evenly over the links of ``src``.
+    Distrust flows back: ``src`` receives the mean over its links, so neither the
+    size of the graph nor the number of hosts that link to ``dst`` thins it out.
     """
     links = cut_lineage(links)
     out_links = cut_lineage(links.groupBy("src").agg((1 / F.count(F.lit(1))).alias("share")))
-    in_links = cut_lineage(links.groupBy("dst").agg((1 / F.count(F.lit(1))).alias("share")))
     none = F.lit(0.0)
     forward = links.join(out_links, "src").select("src", "dst", F.col("share").alias("trusts"), none.alias("distrusts"))
-    back = links.join(in_links, "dst").select(F.col("dst").alias("src"), F.col("src").alias("dst"), none, "share")
+    back = links.join(out_links, "src").select(F.col("dst").alias("src"), F.col("src").alias("dst"), none, "share")
     arcs = cut_lineage(forward.union(back))
     ends = arcs.select(F.col("dst").alias("host"), none.alias("trust"), none.alias("distrust"))
     sums = F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")
@@ -118,8 +119,8 @@ def judge_urls(pages: DataFrame, rules=RULES, most_distrust: float = MOST_DISTRU
     shares = judged.groupBy("host").agg(*by_verdict)
     seeds = shares.select(
         "host",
-        F.when((F.col("allowed") > 0) & (F.col("blocked") == 0), 1.0).otherwise(0.0).alias("trust"),
-        F.when(F.col("blocked") > 0.5, 1.0).otherwise(0.0).alias("distrust"),
+        F.when(F.col("allowed") > 0, 1 - F.col("blocked")).otherwise(0.0).alias("trust"),
+        F.col("blocked").alias("distrust"),
     )
     ranks = spread_trust(seeds, host_links(judged))
     total = F.col("trust") + F.col("distrust") + BENEFIT_OF_DOUBT

@@ -154,3 +154,17 @@ def test_url_rules_and_trust(spark):
     assert found[7][2:] == (None, "block") and found[8][2:] == (None, "allow")
     assert found[9] == found[10] == ("", "", None, "allow")
     assert found[11][:2] == ("b:", "//c/d") and found[12][1:] == ("", None, "allow")
+
+
+def test_distrust_reaches_every_host_that_links_to_a_blocked_one(spark):
+    def link(host):
+        return f'<a href="http://{host}/x">'
+
+    rows = [(0, "http://bad.net/es/1", "")]
+    rows += [(i, f"http://linker{i}.org/", link("bad.net")) for i in range(1, 51)]
+    rows += [(100, "http://catalogue.org/", "".join(map(link, ["bad.net", "a.org", "b.org", "c.org"])))]
+    rows += [(i, f"http://partly.net/{'es' if i < 203 else 'de'}/{i}", "") for i in range(200, 210)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_trust.judge_urls(pages).collect()}
+    assert {found[i] for i in range(1, 51)} == {"block"}
+    assert found[100] == found[209] == "allow"
