@@ -1,14 +1,20 @@
-"""Removes passages of lines that stand elsewhere too, by overlapping three-line windows.
-
-Every three consecutive lines that are not blank form a window.  The first
-occurrence of a repeated window, by ``doc_id`` and position, stays; the lines
-that later occurrences cover are removed.  Windows overlap, so a longer passage
-is covered by a run of them.  The first place of any line always survives.
+"""Removes passages that stand elsewhere too, by overlapping windows over lines and sentences.
+
+Lines are broken at sentence ends.  Every three consecutive pieces that are not
+blank form a window, and so do one or two that have ``PASSAGE_WORDS`` words.
+The first occurrence of a repeated window, by ``doc_id`` and position, stays;
+the pieces that later occurrences cover are repeated.  Windows overlap, so a
+longer passage is covered by a run of them.  A run is removed if it has
+``PASSAGE_WORDS`` words or three whole lines; shorter ones are common phrases.
+The first place of any piece always survives.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -20,98 +26,157 @@ from soukflow.llm.words import free_name, slices
 from soukflow.session import cut_lineage
 
 WINDOW = 3
+PASSAGE_WORDS = 40
 _SLICE_BYTES = 4 << 20
+_PIECE_END = re.compile(r"[.!?](?=[^\S\n])|[。！？\n]")
+
+
+class Piece(NamedTuple):
+    """A sentence, or the part of one that stands on its line, with white space reduced to single spaces."""
+
+    line: int
+    start: int
+    end: int
+    n_words: int
+    words: str
 
 
-def text_windows(text: str) -> Iterator[tuple[list[int], bytes]]:
-    """For each window: its line numbers, from 0, and a 128-bit hash of its lines."""
-    filled = [(at, " ".join(line.split())) for at, line in enumerate(text.split("\n")) if line.strip()]
-    for window in zip(*(filled[k:] for k in range(WINDOW)), strict=False):
-        yield [at for at, _ in window], xxh128_digest("\n".join(line for _, line in window))
+def text_pieces(text: str) -> list[Piece]:
+    """The pieces that are not blank, with their line's number, from 0, and their place in the text."""
+    pieces, line, start = [], 0, 0
+    for end in (*(found.end() for found in _PIECE_END.finditer(text)), len(text)):
+        words = text[start:end].split()
+        if words:
+            pieces.append(Piece(line, start, end, len(words), " ".join(words)))
+        line += text[end - 1 : end] == "\n"
+        start = end
+    return pieces
 
 
-def line_windows(docs: DataFrame) -> DataFrame:
-    """``(doc_id, lines, key)``: line numbers and hash of each window.
+def text_windows(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """For each window: its first piece, from 0, its number of pieces and a 128-bit hash of them."""
+    pieces = text_pieces(text)
+    words, counts = [p.words for p in pieces], [p.n_words for p in pieces]
+    for at in range(len(pieces)):
+        for size in range(1, min(WINDOW, len(pieces) - at) + 1):
+            if size == WINDOW or sum(counts[at : at + size]) >= PASSAGE_WORDS:
+                yield at, size, xxh128_digest("\n".join(words[at : at + size]))
 
-    White space within a line counts as one space, at its ends as none.  Rows
-    without ``doc_id`` and texts of fewer lines have no windows.
+
+def passage_windows(docs: DataFrame) -> DataFrame:
+    """``(doc_id, at, size, key)``: first piece, number of pieces and hash of each window.
+
+    White space within a piece counts as one space, at its ends as none.  Rows
+    without ``doc_id`` and short texts have no windows.
     """
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
             rows = [
-                (doc_id, lines, key)
+                (doc_id, *window)
                 for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True)
-                for lines, key in text_windows(text)
+                for window in text_windows(text)
             ]
-            doc_ids, lines, keys = zip(*rows, strict=True) if rows else ((), (), ())
+            columns = zip(*rows, strict=True) if rows else [()] * 4
+            kinds = pa.int64(), pa.int32(), pa.int8(), pa.binary()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array(lines, pa.list_(pa.int32())), pa.array(keys, pa.binary())],
-                ["doc_id", "lines", "key"],
+                [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)],
+                ["doc_id", "at", "size", "key"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.filter("doc_id is not null and text is not null").mapInArrow(
-        per_batch, "doc_id long, lines array<int>, key binary"
+        per_batch, "doc_id long, at int, size byte, key binary"
     )
 
 
-def _without_lines(text: Column, removed: Column) -> Column:
-    """The text without the lines of the given numbers; null where either is null."""
-
-    def rest(texts: pd.Series, removed: pd.Series) -> pd.Series:
-        return pd.Series([without_lines(*row) for row in zip(texts, removed, strict=True)], dtype=object)
-
-    return F.pandas_udf(rest, "string")(text, removed)
-
-
-def without_lines(text: str | None, removed: Iterable[int] | None) -> str | None:
-    if text is None or removed is None:
-        return None
-    gone = set(removed)
-    return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
-
-
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, removed)``: for documents that repeat earlier windows, the line numbers to remove."""
-    windows = cut_lineage(line_windows(docs))
-    place = F.struct("doc_id", F.col("lines")[0].alias("line"))
+def without_passages(text: str, repeated: Iterable[int]) -> tuple[list[int], list[int], str]:
+    """Numbers of the lines removed and of those shortened, and the text left without the repeated pieces' long runs."""
+    pieces = text_pieces(text)
+    in_line = Counter(piece.line for piece in pieces)
+    runs: list[list[int]] = []
+    for at in sorted(k for k in repeated if k < len(pieces)):
+        if runs and runs[-1][-1] == at - 1:
+            runs[-1].append(at)
+        else:
+            runs.append([at])
+    gone: set[int] = set()
+    for run in runs:
+        whole = sum(n == in_line[line] for line, n in Counter(pieces[k].line for k in run).items())
+        if whole >= WINDOW or sum(pieces[k].n_words for k in run) >= PASSAGE_WORDS:
+            gone.update(run)
+    cut = Counter(pieces[k].line for k in gone)
+    removed = sorted(line for line, n in cut.items() if n == in_line[line])
+    left = {line: "" for line in sorted(cut.keys() - set(removed))}
+    for k, piece in enumerate(pieces):
+        if piece.line in left and k not in gone:
+            part = text[piece.start : piece.end].rstrip("\n")
+            follows_cut = not left[piece.line] and k - 1 in gone and pieces[k - 1].line == piece.line
+            left[piece.line] += part.lstrip() if follows_cut else part
+    dropped = set(removed)
+    rest = [left.get(at, line) for at, line in enumerate(text.split("\n")) if at not in dropped]
+    return removed, list(left), "\n".join(rest)
+
+
+def _cut(text: Column, repeated: Column) -> Column:
+    """``struct<removed, shortened, text>`` of ``without_passages``; its fields are null where either is null."""
+
+    def rest(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+        rows = [
+            (None, None, None) if text is None or found is None else without_passages(text, found)
+            for text, found in zip(texts, repeated, strict=True)
+        ]
+        return pd.DataFrame(rows, columns=["removed", "shortened", "text"], dtype=object)
+
+    return F.pandas_udf(rest, "removed array<int>, shortened array<int>, text string")(text, repeated)
+
+
+def repeated_pieces(docs: DataFrame) -> DataFrame:
+    """``(doc_id, repeated)``: for documents that repeat earlier windows, the numbers of the pieces covered.
+
+    The windows are computed twice, which takes less than storing them.
+    """
+    windows = passage_windows(docs)
+    place = F.struct("doc_id", "at")
     first = cut_lineage(
         windows.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
     )
     later = windows.join(first.select("key", "first"), "key").filter(place > F.col("first"))
-    return later.select("doc_id", F.explode("lines").alias("line")).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("line")).alias("removed")
+    covered = F.explode(F.sequence(F.col("at"), F.col("at") + F.col("size") - 1))
+    return later.select("doc_id", covered.alias("piece")).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("piece")).alias("repeated")
     )
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_lines, removed, text)``: each row of ``docs`` with the repeated lines taken out.
+    """``(doc_id, n_lines, removed, text, shortened)``: each row of ``docs`` with the repeated passages taken out.
 
-    ``removed`` lists the line numbers taken out, from 0; empty if there are
-    none.  A null text stays null and has no lines.  Rows that repeat a
-    ``doc_id`` count as one document, so copies of a row are not removed.
+    ``removed`` lists the numbers of the lines taken out whole, from 0, and
+    ``shortened`` those of lines that lost a part; empty if there are none.  A
+    null text stays null and has no lines.  Rows that repeat a ``doc_id`` count
+    as one document, so copies of a row are not removed.
     """
-    text, removed = F.col("text").cast("string"), F.col("removed")
-    rest = _without_lines(F.when(removed.isNotNull(), text), removed)
+    text, is_hit, none = F.col("text").cast("string"), F.col("repeated").isNotNull(), F.array().cast("array<int>")
     return (
         docs.select("doc_id", "text")
-        .join(cut_lineage(repeated_lines(docs)), "doc_id", "left")
+        .join(cut_lineage(repeated_pieces(docs)), "doc_id", "left")
+        .withColumn("cut", _cut(F.when(is_hit, text), F.col("repeated")))
         .select(
             "doc_id",
             F.coalesce(F.size(F.split(text, "\n", -1)), F.lit(0)).alias("n_lines"),
-            F.coalesce(removed, F.array().cast("array<int>")).alias("removed"),
-            F.when(removed.isNotNull(), rest).otherwise(text).alias("text"),
+            F.coalesce("cut.removed", none).alias("removed"),
+            F.when(is_hit, F.col("cut.text")).otherwise(text).alias("text"),
+            F.coalesce("cut.shortened", none).alias("shortened"),
         )
     )
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``.  Documents of which no line is left are dropped."""
-    removed = free_name(docs.columns, "removed")
-    found = cut_lineage(repeated_lines(docs)).withColumnRenamed("removed", removed)
-    is_hit = F.col(removed).isNotNull()
-    rest = _without_lines(F.when(is_hit, F.col("text")), F.col(removed))
+    """``docs`` with repeated passages taken out of ``text``.  Documents of which no line is left are dropped."""
+    repeated = free_name(docs.columns, "repeated")
+    found = cut_lineage(repeated_pieces(docs)).withColumnRenamed("repeated", repeated)
+    is_hit = F.col(repeated).isNotNull()
+    rest = _cut(F.when(is_hit, F.col("text")), F.col(repeated))["text"]
     return (
         docs.join(found, "doc_id", "left")
         .withColumn("text", F.when(is_hit, rest).otherwise(F.col("text")))

@@ -88,6 +88,24 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert (3, "") not in texts and (6, "") in texts and (None, passage) in texts and len(texts) == 8
 
 
+def test_long_passages_within_lines_are_removed(spark):
+    words = _made_up_words(6, 90)
+    sentences = [" ".join(words[k : k + 15]) + "." for k in range(0, 45, 15)]
+    long_sentence = " ".join(words[45:]) + "."
+    rows = [
+        (1, f"Own start. {' '.join(sentences)} Own end.\n{long_sentence}"),
+        (2, f"  Other start. {' '.join(sentences)} Other end.\nlast line"),
+        (3, f"{'  '.join(sentences)} Third end."),
+        (4, f"Short. {sentences[0]} {sentences[1]} Rest."),
+        (5, f"{long_sentence}\nnew"),
+    ]
+    found = {r.doc_id: r for r in line_windows.dedup_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[1].text == rows[0][1] and found[4].text == rows[3][1]
+    assert (found[2].text, found[2].removed, found[2].shortened) == ("  Other start. Other end.\nlast line", [], [0])
+    assert (found[3].text, found[3].shortened) == ("Third end.", [0])
+    assert (found[5].text, found[5].removed, found[5].shortened) == ("new", [0], [])
+
+
 def test_index_finds_every_occurrence():
     rng = np.random.default_rng(0)
     for _ in range(200):
