@@ -27,16 +27,37 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 #: Notices as their licences word them, with optional and replaceable regions.
+_GPL = (
+    "[this work is] [licensed] under [the terms of] the gnu general public license"
+    " [as published by the free software foundation] [either] version"
+)
 NOTICES = {
-    "[this work is] licensed under the gnu general public license [as published by the free software foundation]"
-    " [either] version 3": "gpl-3",
-    "under the terms of the gnu general public license as published by the free software foundation either"
-    " version 2": "gpl-2",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    f"{_GPL} 3": "gpl-3",
+    f"{_GPL} 2": "gpl-2",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
+    " documentation files the {1} to deal in the software without restriction including without limitation the rights"
+    " to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to"
+    " whom the software is furnished to do so subject to the following conditions the above copyright notice and this"
+    " permission notice [including the next paragraph] shall be included in all copies or substantial portions of the"
+    " software the software is provided {2} without warranty of any kind express or implied including but not limited to"
+    " the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall {8} be"
+    " liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from"
+    " out of or in connection with the software or the use or other dealings in the software": "mit",
     "licensed under the apache license version 2 [0] [the license]": "apache-2",
     "licensed under [a] [the] creative commons attribution [4 0] [international] license": "cc-by",
     "licensed under cc by nc [4 0]": "cc-by-nc",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the"
+    " following conditions are met {1} redistributions of source code must retain the above copyright notice this list of"
+    " conditions and the following disclaimer {1} redistributions in binary form must reproduce the above copyright"
+    " notice this list of conditions and the following disclaimer in the documentation and or other materials provided"
+    " with the distribution [{1} neither the name of {12} nor the names of its contributors may be used to endorse or"
+    " promote products derived from this software without specific prior written permission] this software is provided"
+    " by {12} and any express or implied warranties including but not limited to the implied warranties of"
+    " merchantability and fitness for a particular purpose are disclaimed in no event shall {8} be liable for any direct"
+    " indirect incidental special exemplary or consequential damages including but not limited to procurement of"
+    " substitute goods or services loss of use data or profits or business interruption however caused and on any theory"
+    " of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out"
+    " of the use of this software even if advised of the possibility of such damage": "bsd",
     "[copyright {6}] all rights reserved": "all-rights-reserved",
 }
 _SLICE_BYTES = 6 << 20
@@ -99,13 +120,14 @@ def compile_template(template: str, symbols: dict[bytes, int], end_symbol: int,
     rows, order = [], list(numbers)
     for states in order:  # grows while new sets of states turn up
         row = np.zeros(size, np.int32)
-        for symbol in range(size):
-            reached = set().union(*(edges[s].get(symbol, set()) | edges[s].get(None, set()) for s in states))
-            target = closed(reached) if symbol != end_symbol else frozenset()
+        named = {symbol for s in states for symbol in edges[s]} - {None}
+        for symbol in (None, *sorted(named)):  # None first: where every word without an edge of its own leads
+            target = closed(set().union(*(edges[s].get(symbol, set()) | edges[s].get(None, set()) for s in states)))
             if target not in numbers:
                 numbers[target] = len(numbers)
                 order.append(target)
-            row[symbol] = numbers[target]
+            row[slice(None) if symbol is None else symbol] = numbers[target]
+        row[end_symbol] = _DEAD
         rows.append(row)
     return Automaton(np.array(rows), np.array([here in states for states in order]))
 

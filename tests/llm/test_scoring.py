@@ -74,6 +74,53 @@ def test_license_templates(spark):
     assert found[3].n_covered == found[3].n_words == 8
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission.
+"""
+BSD = f"""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+{ENDORSEMENT}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+GPL = "redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation"
+
+
+def test_standard_license_notices_and_altered_ones():
+    conditions = MIT[MIT.index(", subject to") : MIT.index("THE SOFTWARE IS")]
+    cases = [
+        (MIT, {"mit"}),
+        (MIT.replace(conditions, ". "), set()),
+        (BSD, {"bsd"}),
+        (BSD.replace(ENDORSEMENT, ""), {"bsd"}),
+        (BSD.replace("must retain", "need not retain"), set()),
+        (f"{GPL}, either version 3 of the License, or (at your option) any later version.", {"gpl-3"}),
+        (f"{GPL}, either version 2 of the License, or (at your option) any later version.", {"gpl-2"}),
+        (f"{GPL}; version 2 only.", {"gpl-2"}),
+        (f"{GPL}, version 1.", set()),
+    ]
+    _, found = license_scan.Scanner(license_scan.PHRASES, license_scan.NOTICES).scan([text for text, _ in cases])
+    for number, (_, labels) in enumerate(cases):
+        assert {label for text, _, _, label, _ in found if text == number} == labels
+
+
 def test_languages_are_learned_from_text_only(spark):
     made_up = {"xx": ["katoni", "makuto", "nakito"], "yy": ["strölf", "grünsch", "schtwelm"]}
     rng = random.Random(2)
