@@ -21,6 +21,8 @@ from soukflow.llm import (
     line_windows,
     packing,
     simhash,
+    span_resampling,
+    toxicity,
     url_trust,
     vector_search,
 )
@@ -112,3 +114,23 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every hundredth embedding among all others."""
     return vector_search.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's importance weight towards the benchmark's texts, and its rank if it is drawn."""
+    return span_resampling.resample_towards(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from two thirds of the labels; the other documents are held out."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
+    classifier = toxicity.learn_classifier(
+        docs.filter(~held_out), _table(spark, tables_dir, "labels").filter(~held_out)
+    )
+    is_toxic = F.col("score") >= toxicity.TOXIC_FROM
+    return toxicity.score_toxicity(docs, classifier).select(
+        "doc_id", held_out.alias("held_out"), "score", is_toxic.cast("int").alias("predicted")
+    )
