@@ -14,21 +14,24 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh128_digest
+from xxhash import xxh3_128_digest
 
-from soukflow.llm.words import free_name, slices
+from soukflow.llm.words import free_name, slices, text_version
 from soukflow.session import cut_lineage
 
 WINDOW = 3
 PASSAGE_WORDS = 40
 _SLICE_BYTES = 4 << 20
 _PIECE_END = re.compile(r"[.!?](?=[^\S\n])|[。！？\n]")
+_KEY_FACTOR = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 class Piece(NamedTuple):
@@ -53,40 +56,57 @@ def text_pieces(text: str) -> list[Piece]:
     return pieces
 
 
-def text_windows(text: str) -> Iterator[tuple[int, int, bytes]]:
-    """For each window: its first piece, from 0, its number of pieces and a 128-bit hash of them."""
-    pieces = text_pieces(text)
-    words, counts = [p.words for p in pieces], [p.n_words for p in pieces]
-    for at in range(len(pieces)):
-        for size in range(1, min(WINDOW, len(pieces) - at) + 1):
-            if size == WINDOW or sum(counts[at : at + size]) >= PASSAGE_WORDS:
-                yield at, size, xxh128_digest("\n".join(words[at : at + size]))
+def piece_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of words and 128-bit hashes, as pairs of numbers, of the pieces of ``text_pieces``."""
+    ends = [0, *(found.end() for found in _PIECE_END.finditer(text)), len(text)]
+    pieces = [words for start, end in pairwise(ends) if (words := text[start:end].split())]
+    hashes = b"".join(map(xxh3_128_digest, map(" ".join, pieces)))
+    return np.fromiter(map(len, pieces), np.int64, len(pieces)), np.frombuffer(hashes, np.uint64).reshape(-1, 2)
+
+
+def text_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each window its text's number, its first piece, from 0, its number of pieces and its 128-bit key.
+
+    Pieces are hashed once; a window's key follows from the hashes of its pieces.
+    """
+    counted = [piece_hashes(text) for text in texts]
+    n_pieces = np.array([len(words) for words, _ in counted], np.int64)
+    words = np.concatenate([np.empty(0, np.int64), *(words for words, _ in counted)])
+    hashes = np.concatenate([np.empty((0, 2), np.uint64), *(hashes for _, hashes in counted)])
+    text_of = np.repeat(np.arange(len(texts)), n_pieces)
+    at = np.arange(len(words)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
+    found, keys, held = [], np.zeros_like(hashes), np.zeros_like(words)
+    for size in range(1, WINDOW + 1):
+        starts = max(len(words) - size + 1, 0)
+        keys = keys[:starts] * _KEY_FACTOR + hashes[size - 1 :]
+        held = held[:starts] + words[size - 1 :]
+        whole = text_of[:starts] == text_of[size - 1 :]
+        first = np.flatnonzero(whole & ((size == WINDOW) | (held >= PASSAGE_WORDS)))
+        found.append((text_of[first], at[first], np.full(len(first), size), keys[first] + np.uint64(size)))
+    return tuple(np.concatenate(columns) for columns in zip(*found, strict=True))
 
 
 def passage_windows(docs: DataFrame) -> DataFrame:
-    """``(doc_id, at, size, key)``: first piece, number of pieces and hash of each window.
+    """``(doc_id, version, at, size, key, more)``: first piece, number of pieces and key, in two halves, of each window.
 
-    White space within a piece counts as one space, at its ends as none.  Rows
-    without ``doc_id`` and short texts have no windows.
+    ``version`` is a hash of the text, so that rows that share a ``doc_id`` but
+    not their text count as different documents.  White space within a piece
+    counts as one space, at its ends as none.  Rows without ``doc_id`` and
+    short texts have no windows.
     """
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
-            rows = [
-                (doc_id, *window)
-                for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True)
-                for window in text_windows(text)
-            ]
-            columns = zip(*rows, strict=True) if rows else [()] * 4
-            kinds = pa.int64(), pa.int32(), pa.int8(), pa.binary()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)],
-                ["doc_id", "at", "size", "key"],
-            )
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            text, at, size, keys = text_windows(batch.column("text").to_pylist())
+            ids = [batch.column(name).to_numpy()[text] for name in ("doc_id", "version")]
+            halves = np.ascontiguousarray(keys.T).view(np.int64)
+            columns = [*ids, at.astype(np.int32), size.astype(np.int8), *halves]
+            names = ["doc_id", "version", "at", "size", "key", "more"]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names)
+
+    texts = docs.select(F.col("doc_id").cast("long"), text_version(F.col("text")).alias("version"), F.col("text").cast("string"))
     return texts.filter("doc_id is not null and text is not null").mapInArrow(
-        per_batch, "doc_id long, at int, size byte, key binary"
+        per_batch, "doc_id long, version long, at int, size byte, key long, more long"
     )
 
 
@@ -132,18 +152,18 @@ def _cut(text: Column, repeated: Column) -> Column:
 
 
 def repeated_pieces(docs: DataFrame) -> DataFrame:
-    """``(doc_id, repeated)``: for documents that repeat earlier windows, the numbers of the pieces covered.
+    """``(doc_id, version, repeated)``: for documents that repeat earlier windows, the numbers of the pieces covered.
 
     The windows are computed twice, which takes less than storing them.
     """
     windows = passage_windows(docs)
-    place = F.struct("doc_id", "at")
+    place = F.struct("doc_id", "version", "at")
     first = cut_lineage(
-        windows.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
+        windows.groupBy("key", "more").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     )
-    later = windows.join(first.select("key", "first"), "key").filter(place > F.col("first"))
+    later = windows.join(first.select("key", "more", "first"), ["key", "more"]).filter(place > F.col("first"))
     covered = F.explode(F.sequence(F.col("at"), F.col("at") + F.col("size") - 1))
-    return later.select("doc_id", covered.alias("piece")).groupBy("doc_id").agg(
+    return later.select("doc_id", "version", covered.alias("piece")).groupBy("doc_id", "version").agg(
         F.sort_array(F.collect_set("piece")).alias("repeated")
     )
 
@@ -153,13 +173,14 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     ``removed`` lists the numbers of the lines taken out whole, from 0, and
     ``shortened`` those of lines that lost a part; empty if there are none.  A
-    null text stays null and has no lines.  Rows that repeat a ``doc_id`` count
-    as one document, so copies of a row are not removed.
+    null text stays null and has no lines.  Rows that repeat both ``doc_id`` and
+    text count as one document, so copies of a row are not removed; rows that
+    share a ``doc_id`` only are documents of their own.
     """
     text, is_hit, none = F.col("text").cast("string"), F.col("repeated").isNotNull(), F.array().cast("array<int>")
     return (
-        docs.select("doc_id", "text")
-        .join(cut_lineage(repeated_pieces(docs)), "doc_id", "left")
+        docs.select("doc_id", "text", text_version(F.col("text")).alias("version"))
+        .join(cut_lineage(repeated_pieces(docs)), ["doc_id", "version"], "left")
         .withColumn("cut", _cut(F.when(is_hit, text), F.col("repeated")))
         .select(
             "doc_id",
@@ -173,12 +194,13 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``.  Documents of which no line is left are dropped."""
-    repeated = free_name(docs.columns, "repeated")
-    found = cut_lineage(repeated_pieces(docs)).withColumnRenamed("repeated", repeated)
+    repeated, version = free_name(docs.columns, "repeated"), free_name(docs.columns, "version")
+    found = cut_lineage(repeated_pieces(docs)).withColumnsRenamed({"repeated": repeated, "version": version})
     is_hit = F.col(repeated).isNotNull()
     rest = _cut(F.when(is_hit, F.col("text")), F.col(repeated))["text"]
     return (
-        docs.join(found, "doc_id", "left")
+        docs.withColumn(version, text_version(F.col("text")))
+        .join(found, ["doc_id", version], "left")
         .withColumn("text", F.when(is_hit, rest).otherwise(F.col("text")))
         .filter(~is_hit | (F.trim("text") != ""))
         .select(docs.columns)

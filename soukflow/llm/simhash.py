@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from soukflow.llm.words import slices, spaced_words
+from soukflow.llm.words import free_name, slices, spaced_words, text_version
 from soukflow.operators.components import component_stars
 from soukflow.session import cut_lineage
 
@@ -52,16 +52,22 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, bits)`` for every row of ``docs``; ``bits`` is the fingerprint as a signed long."""
+    """``(doc_id, version, bits)`` for every row of ``docs``.
+
+    ``version`` tells apart the texts of rows that share a ``doc_id``; ``bits``
+    is the fingerprint as a signed long.
+    """
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
             values = [fingerprint(text, shingle_words) for text in batch.column("text").to_pylist()]
             bits = pa.array(np.array(values, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits], ["doc_id", "bits"])
+            columns = [batch.column("doc_id"), batch.column("version"), bits]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "version", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        per_batch, "doc_id long, bits long"
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), text_version(text).alias("version"), text.alias("text")).mapInArrow(
+        per_batch, "doc_id long, version long, bits long"
     )
 
 
@@ -78,28 +84,38 @@ def ball_keys(bits: Column, segments: int) -> Column:
 
 
 def linked_fingerprints(nodes: DataFrame, max_bits: int, segments: int = 4) -> DataFrame:
-    """``(src, dst)`` documents whose fingerprints differ in at most ``max_bits`` (0 to 2) bits.
+    """``(src, dst)`` fingerprints that differ in at most ``max_bits`` (0 to 2) bits.
 
-    ``nodes`` has one row ``(bits, doc_id)`` per distinct fingerprint.  The
-    links connect everything within the distance, directly or in steps.
+    ``nodes`` has one row ``bits`` per distinct fingerprint.  The links connect
+    everything within the distance, directly or in steps.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("fingerprints are linked at 0, 1 or 2 differing bits")
-    keyed = nodes.select("bits", "doc_id", F.explode(ball_keys(F.col("bits"), segments)).alias("key"))
+    keyed = nodes.select("bits", F.explode(ball_keys(F.col("bits"), segments)).alias("key"))
     if max_bits == 1:
         # only a variant and a stored fingerprint meet at one bit, not two variants
-        stored = nodes.select(F.col("bits").alias("key"), F.col("doc_id").alias("dst"), F.col("bits").alias("other"))
-        pairs = keyed.join(stored, "key").select(F.col("doc_id").alias("src"), "dst", "bits", "other")
+        stored = nodes.select(F.col("bits").alias("key"), F.col("bits").alias("other"))
+        pairs = keyed.join(stored, "key")
     else:
-        in_key = Window.partitionBy("key").orderBy("bits")
-        pairs = keyed.select(
-            F.col("doc_id").alias("src"),
-            F.lag("doc_id").over(in_key).alias("dst"),
-            "bits",
-            F.lag("bits").over(in_key).alias("other"),
+        pairs = keyed.select("bits", F.lag("bits").over(Window.partitionBy("key").orderBy("bits")).alias("other"))
+    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))).between(1, max_bits)
+    return pairs.filter(near).select(F.col("bits").alias("src"), F.col("other").alias("dst"))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``(doc_id, version, bits, first)`` per row of ``docs``; ``first`` is its group's smallest ``(doc_id, version)``."""
+    marked = cut_lineage(fingerprints(docs, shingle_words))
+    nodes = cut_lineage(
+        marked.filter(F.col("doc_id").isNotNull()).groupBy("bits").agg(F.min(F.struct("doc_id", "version")).alias("own"))
+    )
+    stars = component_stars(linked_fingerprints(nodes.select("bits"), max_bits))
+    grouped = cut_lineage(
+        nodes.join(stars, nodes["bits"] == stars["node"], "left").select(
+            "bits", "own", F.coalesce("label", "bits").alias("group")
         )
-    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))) <= max_bits
-    return pairs.filter(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")) & near).select("src", "dst")
+    )
+    firsts = grouped.groupBy("group").agg(F.min("own").alias("first"))
+    return marked.join(cut_lineage(grouped.join(firsts, "group").select("bits", "first")), "bits", "left")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -111,31 +127,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     ``doc_id`` are kept and grouped by their own fingerprints.  A row without
     ``doc_id`` links nothing and has no component.
     """
-    marked = cut_lineage(fingerprints(docs, shingle_words))
-    nodes = cut_lineage(
-        marked.filter(F.col("doc_id").isNotNull()).groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
-    )
-    stars = component_stars(linked_fingerprints(nodes, max_bits))
-    labels = cut_lineage(
-        nodes.join(stars, nodes["doc_id"] == stars["node"], "left").select(
-            "bits", F.coalesce("label", "doc_id").alias("component_id")
-        )
-    )
-    return marked.join(labels, "bits", "left").select(
+    return _grouped(docs, shingle_words, max_bits).select(
         "doc_id",
         F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
-        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.col("first.doc_id")).alias("component_id"),
     )
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each near-duplicate group: one with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id``, one stays.  Rows without one all stay.
+    Rows that share a ``doc_id`` but not their text are judged each on their
+    own; of copies of a row one stays.  Rows without ``doc_id`` all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = cut_lineage(
-        groups.groupBy("doc_id").agg(F.min("component_id").alias("first")).filter("doc_id = first").select("doc_id")
-    )
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return named.unionByName(docs.filter(F.col("doc_id").isNull()))
+    version = free_name(docs.columns, "version")
+    kept = _grouped(docs, shingle_words, max_bits).filter("doc_id = first.doc_id and version = first.version")
+    kept = cut_lineage(kept.select("doc_id", F.col("version").alias(version)).distinct())
+    named = docs.withColumn(version, text_version(F.col("text"))).join(kept, ["doc_id", version], "left_semi")
+    one = named.dropDuplicates(["doc_id", version]).select(docs.columns)
+    return one.unionByName(docs.filter(F.col("doc_id").isNull()))

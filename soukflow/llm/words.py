@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _IS_WORD_BYTE = [chr(b).isalnum() if b < 128 else True for b in range(256)]
@@ -49,3 +51,8 @@ def free_name(columns: Iterable[str], base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+def text_version(text: Column) -> Column:
+    """Tells apart the texts of rows that share a ``doc_id``."""
+    return F.xxhash64(text.cast("string"))

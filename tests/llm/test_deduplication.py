@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from soukflow.llm import decontamination, line_windows, simhash
@@ -88,6 +89,37 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert (3, "") not in texts and (6, "") in texts and (None, passage) in texts and len(texts) == 8
 
 
+def test_repeated_windows_equal_a_plain_comparison(spark):
+    rng = random.Random(5)
+    lines = [" ".join(_made_up_words(seed, rng.choice([2, 8, 45]))) for seed in range(30)]
+    rows = [(doc_id, "\n".join(rng.choices(lines, k=rng.randint(1, 12)))) for doc_id in rng.choices(range(25), k=40)]
+    rows += [rows[0], (3, None), (4, "")]
+    places = {}
+    for doc_id, text in dict.fromkeys(rows):
+        found = text.split("\n") if text else []
+        for at in range(len(found)):
+            for size in range(1, min(3, len(found) - at) + 1):
+                if size == 3 or sum(len(line.split()) for line in found[at : at + size]) >= 40:
+                    places.setdefault(tuple(found[at : at + size]), []).append((doc_id, text, at, size))
+    version = dict(spark.createDataFrame(rows, DOCS).select("text", line_windows.text_version(F.col("text"))).collect())
+    expected = {}
+    for same in places.values():
+        for doc_id, text, at, size in sorted(same, key=lambda p: (p[0], version[p[1]], p[2]))[1:]:
+            expected.setdefault((doc_id, version[text]), set()).update(range(at, at + size))
+    found = line_windows.repeated_pieces(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(expected) > 5 and {(r.doc_id, r.version): set(r.repeated) for r in found} == expected
+
+
+def test_different_texts_under_one_id_are_both_kept(spark):
+    passage = "first line\nsecond line\nthird line"
+    own = "quite another text\nof three lines\nthat nobody repeats"
+    rows = [(1, passage, "a"), (2, passage, "b"), (2, own, "c"), (2, own, "c")]
+    docs = spark.createDataFrame(rows, DOCS + ", version string")
+    left = sorted(tuple(r) for r in line_windows.remove_repeated_lines(docs).collect())
+    assert left == [rows[0], rows[2], rows[3]]
+    assert sorted(tuple(r) for r in simhash.keep_one_per_group(docs).collect()) == [rows[0], rows[2]]
+
+
 def test_long_passages_within_lines_are_removed(spark):
     words = _made_up_words(6, 90)
     sentences = [" ".join(words[k : k + 15]) + "." for k in range(0, 45, 15)]
