@@ -45,7 +45,12 @@ def order_events(raw_log: DataFrame) -> DataFrame:
 
 
 def fact_orders(raw_log: DataFrame) -> DataFrame:
-    """The latest order event per order id: latest ``event_ts``, nulls last, then greater id.
+    """The latest order event per order id, as ``latest_orders`` picks it."""
+    return latest_orders(order_events(raw_log))
+
+
+def latest_orders(events: DataFrame) -> DataFrame:
+    """One row per order id: its latest ``event_ts``, nulls last, then greater event id.
 
     All NULL ids form one row.  A max over a struct ordered by (time, id) is a
     partial aggregate, so the hot standing order and the ``UNKNOWN`` bucket are
@@ -53,8 +58,7 @@ def fact_orders(raw_log: DataFrame) -> DataFrame:
     """
     latest = F.max(F.struct("event_ts", "event_id", "amount", "vendor")).alias("latest")
     return (
-        order_events(raw_log)
-        .groupBy("order_id")
+        events.groupBy("order_id")
         .agg(latest)
         .select(
             "order_id",

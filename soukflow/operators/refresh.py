@@ -64,11 +64,6 @@ def stored_raw_log(spark: SparkSession, where: Locations) -> DataFrame:
     return with_parsed_times(raw_log_store.read_raw_log(spark, where.store)).select(*RAW_LOG_COLUMNS)
 
 
-def stored_deliveries(spark: SparkSession, where: Locations) -> DataFrame:
-    """Every stored delivery, also those that a later one replaced, shaped as raw-log rows."""
-    return with_parsed_times(raw_log_store.read_store(spark, where.store)).select(*RAW_LOG_COLUMNS)
-
-
 #: What each fact is built by from the raw log, and its columns.
 FACTS = {
     "fact_orders": (facts.fact_orders, facts.FACT_ORDERS_COLUMNS),
@@ -79,10 +74,14 @@ FACTS = {
 
 
 def write_facts(log: DataFrame, where: Locations, *names: str) -> None:
-    """Replace the named facts, each built from ``log``."""
-    for name in names:
-        build, _ = FACTS[name]
-        warehouse.write_fact(build(log), where.warehouse, name)
+    """Replace the named facts, each built from ``log``, which is read once."""
+    log = log.persist(StorageLevel.MEMORY_AND_DISK) if len(names) > 1 else log
+    try:
+        for name in names:
+            build, _ = FACTS[name]
+            warehouse.write_fact(build(log), where.warehouse, name)
+    finally:
+        log.unpersist()
 
 
 def write_daily_revenue(spark: SparkSession, where: Locations) -> None:
@@ -93,11 +92,7 @@ def write_daily_revenue(spark: SparkSession, where: Locations) -> None:
 
 def rebuild_warehouse(spark: SparkSession, where: Locations) -> None:
     """Replace the four facts, the calendar and the daily rollup from the stored log."""
-    log = stored_raw_log(spark, where).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_facts(log, where, *FACTS)
-    finally:
-        log.unpersist()
+    write_facts(stored_raw_log(spark, where), where, *FACTS)
     warehouse.replace_table(facts.dim_date(spark), where.warehouse, "dim_date")
     write_daily_revenue(spark, where)
     warehouse.replace_table(quality_report(spark, where), where.warehouse, "quality_report")

@@ -1,103 +1,181 @@
-"""Order state and its daily rollup maintained by merging batches.
-
-A batch touches the orders that its events name, and those that earlier
-deliveries of the same events named.  Their state is recomputed from every
-stored event of those orders (a semi join on the touched ids), which makes the
-merge idempotent and lets a later-arriving but earlier-timed creation land where
-it belongs.  Untouched rows are carried over from the previous version.  The
-rollup is merged the same way for the creation dates the touched orders had
-before and after the batch.
+"""Order state, facts and daily revenue kept current batch by batch.
+
+Each landed delivery's fields are resolved once and stored beside the raw log.
+A batch touches the orders that its events name, and those that other deliveries
+of the same events named: a redelivery may name another order than the one it
+replaces.  Only the touched orders' events are read back; what follows from them
+replaces the touched rows, in the partitions where those are.
+
+Everything follows from the stored deliveries, so a batch merged again changes
+nothing, and a creation that arrives later but happened earlier lands where it
+belongs.
 """
 
 from __future__ import annotations
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from soukflow.operators import order_state
-from soukflow.session import cut_lineage
-from soukflow.sinks import versioned
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("created_at", T.TimestampType()),
-        T.StructField("updated_at", T.TimestampType()),
-        T.StructField("amount", T.DoubleType()),
-        T.StructField("currency", T.StringType()),
-        T.StructField("vendor", T.StringType()),
-        T.StructField("updates", T.LongType()),
-        T.StructField("has_creation", T.BooleanType()),
-    ]
+
+from soukflow.functions.times import parse_event_time
+from soukflow.operators import facts, live_events, loader_rules, order_state
+from soukflow.sinks import raw_log_store, versioned, warehouse
+from soukflow.sinks.partitioned import PartitionedTable, any_of
+
+#: What is resolved from each delivery's payload.
+FIELDS = {
+    "order_id": loader_rules.order_id_rule,
+    "amount": loader_rules.amount_rule,
+    "currency": loader_rules.currency_rule,
+    "payment_status": loader_rules.payment_status_rule,
+    "reason": loader_rules.refund_reason_rule,
+    "carrier": loader_rules.carrier_rule,
+    "shipment_status": loader_rules.shipment_status_rule,
+}
+_ENVELOPE = (
+    "event_id string, event_type string, event_time string, vendor string, payload string, ingested_at string,"
+    " batch_day date, event_ts timestamp, ingested_ts timestamp"
 )
-ROLLUP_SCHEMA = T.StructType(
-    [
-        T.StructField("order_date", T.DateType()),
-        T.StructField("vendor", T.StringType()),
-        T.StructField("total_orders", T.LongType()),
-        T.StructField("gross_revenue", T.DoubleType()),
-    ]
+_RESOLVED = ", ".join(f"{name} {'double' if name == 'amount' else 'string'}" for name in FIELDS)
+STATE = (
+    "order_id string, created_at timestamp, updated_at timestamp, amount double, currency string,"
+    " vendor string, updates long, has_creation boolean"
 )
-
-
-def touched_orders(batch: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Distinct order ids that any stored delivery of the batch's events names.
-
-    A redelivery may name another order than the delivery it replaces; both
-    orders change then.
-    """
-    again = deliveries.join(batch.select("event_id"), "event_id", "left_semi")
-    return order_state.order_state_events(again).select("order_id").distinct()
-
-
-def merge_state(
-    spark: SparkSession, full_log: DataFrame, deliveries: DataFrame, batch: DataFrame, state_path: str
-) -> DataFrame:
-    """Write the next state version after a landed batch; returns the touched ids.
-
-    ``batch`` holds the batch's ``event_id`` values, ``deliveries`` every stored
-    delivery and ``full_log`` the one that counts per event.
-    """
-    touched = cut_lineage(touched_orders(batch, deliveries))
-    previous = versioned.read_current(spark, state_path, STATE_SCHEMA)
-    events = order_state.order_state_events(full_log).join(touched, "order_id", "left_semi")
-    recomputed = order_state.flatten_state(
-        events.groupBy("order_id").agg(*order_state.state_aggregates())
-    )
-    merged = previous.join(touched, "order_id", "left_anti").unionByName(
-        recomputed.select(*[f.name for f in STATE_SCHEMA.fields])
-    )
-    versioned.write_next(merged, state_path)
-    return touched
-
-
-def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return versioned.read_current(spark, state_path, STATE_SCHEMA)
-
-
-def merge_rollup(
-    spark: SparkSession, previous_state: DataFrame, state: DataFrame, touched: DataFrame, rollup_path: str
-) -> None:
-    """Recompute the rollup rows of the creation dates the touched orders had or have."""
-
-    def dates(df: DataFrame) -> DataFrame:
-        return (
-            order_state.created_orders(df.join(touched, "order_id", "left_semi"))
-            .select(F.to_date("created_at").alias("order_date"))
+DAILY = "vendor string, total_orders long, gross_revenue double"
+BUCKETS = 16
+#: Facts with a row per event: the event types' keyword, the columns, and the field behind ``status``.
+EVENT_FACTS = {
+    "fact_payments": ("payment", facts.FACT_PAYMENTS_COLUMNS, "payment_status"),
+    "fact_refunds": ("refund", facts.FACT_REFUNDS_COLUMNS, "payment_status"),
+    "fact_shipments": ("shipment", facts.FACT_SHIPMENTS_COLUMNS, "shipment_status"),
+}
+
+
+@dataclass
+class Deliveries:
+    """The resolved deliveries stored at ``path``, of which the ``merged`` batches count."""
+
+    spark: SparkSession
+    path: str
+    merged: list[str] = field(default_factory=list)
+
+    @classmethod
+    def stored(cls, spark: SparkSession, path: str) -> Deliveries:
+        """Those of all batches that were resolved before."""
+        return cls(spark, path, [name.split("=", 1)[1] for name in versioned.folders(spark, path, "batch=")])
+
+    def resolve(self, store: str, *batches: str) -> None:
+        """Resolve the fields of these batches of the raw log."""
+        landed = raw_log_store.read_store(self.spark, store).filter(F.col("batch").isin(list(batches)))
+        rows = loader_rules.with_doc(landed).select(
+            *raw_log_store.ENVELOPE_COLUMNS,
+            "batch_day",
+            parse_event_time(F.col("event_time")).alias("event_ts"),
+            parse_event_time(F.col("ingested_at")).alias("ingested_ts"),
+            *(rule(F.col("doc")).alias(name) for name, rule in FIELDS.items()),
+            "batch",
         )
-
-    affected = dates(previous_state).unionByName(dates(state)).distinct()
-    fresh = order_state.daily_revenue_corrected(
-        state.join(
-            affected, F.to_date(state["created_at"]).eqNullSafe(affected["order_date"]), "left_semi"
+        (
+            rows.hint("rebalance", F.col("batch"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(self.path)
         )
-    )
-    previous = versioned.read_current(spark, rollup_path, ROLLUP_SCHEMA)
-    kept = previous.join(affected, previous["order_date"].eqNullSafe(affected["order_date"]), "left_anti")
-    versioned.write_next(kept.unionByName(fresh.select(*[f.name for f in ROLLUP_SCHEMA.fields])), rollup_path)
-
 
-def read_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
-    rollup = versioned.read_current(spark, rollup_path, ROLLUP_SCHEMA)
-    return rollup.orderBy(F.col("order_date").desc_nulls_last(), F.col("vendor").asc_nulls_last())
+    def _read(self, *batches: str) -> DataFrame:
+        folders = [os.path.join(self.path, f"batch={batch}") for batch in batches]
+        return self.spark.read.schema(f"{_ENVELOPE}, {_RESOLVED}").parquet(*folders)
+
+    def touched_by(self, batch: str) -> tuple[DataFrame, DataFrame]:
+        """``(events, orders)`` that the batch touches, as distinct ids; from now on it counts as merged."""
+        if batch not in self.merged:
+            self.merged.append(batch)
+        events = self._read(batch).select("event_id").distinct()
+        return events, self._read(*self.merged).join(events, "event_id", "left_semi").select("order_id").distinct()
+
+    def latest(self, events: DataFrame) -> DataFrame:
+        """Of all merged deliveries of each of ``events`` the one that counts."""
+        found = self._read(*self.merged).join(events, "event_id", "left_semi")
+        kept = F.struct("event_type", "vendor", "event_ts", *FIELDS)
+        latest = found.groupBy("event_id").agg(F.max_by(kept, live_events.delivery_rank()).alias("kept"))
+        return latest.select("event_id", "kept.*")
+
+    def order_events(self, orders: DataFrame) -> DataFrame:
+        """The order events that count and name one of ``orders``; null equals null."""
+        rows = self._read(*self.merged)
+        named = rows.join(orders, rows["order_id"].eqNullSafe(orders["order_id"]), "left_semi")
+        latest = loader_rules.routed(self.latest(named.select("event_id")), "order")
+        return latest.join(orders, latest["order_id"].eqNullSafe(orders["order_id"]), "left_semi")
+
+
+def order_state_table(root: str) -> PartitionedTable:
+    """The stored order state, in buckets by a hash of the order id."""
+    return PartitionedTable(os.path.join(root, "order_state"), STATE, "bucket", "int")
+
+
+def daily_table(root: str) -> PartitionedTable:
+    """The stored daily revenue, by order date."""
+    return PartitionedTable(os.path.join(root, "daily_revenue"), DAILY, "order_date")
+
+
+def fact_table(root: str, name: str) -> PartitionedTable:
+    """A stored fact, by the date of its events."""
+    columns = EVENT_FACTS[name][1] if name in EVENT_FACTS else facts.FACT_ORDERS_COLUMNS
+    schema = ", ".join(f"{column} {warehouse.COLUMN_TYPES.get(column, 'string')}" for column in columns)
+    return PartitionedTable(os.path.join(root, name), schema, "event_date")
+
+
+def merge_order_state(deliveries: Deliveries, batch: str, root: str, with_daily: bool = False) -> None:
+    """Bring the order state below ``root``, and on request its daily revenue, up to date with a batch."""
+    _, orders = deliveries.touched_by(batch)
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(BUCKETS)).cast("int")
+    orders = orders.filter("order_id is not null").withColumn("bucket", bucket).persist()
+    grouped = deliveries.order_events(orders).groupBy("order_id").agg(*order_state.state_aggregates())
+    fresh, table = order_state.flatten_state(grouped).persist(), order_state_table(root)
+    before = table.read(deliveries.spark)
+    table.merge("order_id", orders, fresh.withColumn("bucket", bucket))
+    if with_daily:
+        old = before.join(orders, "order_id", "left_semi").select(*fresh.columns)
+        dates = order_state.created_orders(old.unionByName(fresh)).select(F.to_date("created_at")).distinct()
+        values = [row[0] for row in dates.collect()]  # days, so bounded by the calendar
+        now = table.read(deliveries.spark).filter(any_of(F.to_date("created_at"), values))
+        daily_table(root).replace(order_state.daily_revenue_corrected(now), values)
+    fresh.unpersist()
+    orders.unpersist()
+
+
+def merge_facts(deliveries: Deliveries, batch: str, root: str) -> dict[str, list]:
+    """Bring the four facts and the daily revenue below ``root`` up to date; returns the dates rewritten per table.
+
+    Only dates of events that the batch adds or replaces, and those that their
+    orders leave or reach, are computed again.
+    """
+    events, orders = (ids.persist() for ids in deliveries.touched_by(batch))
+    latest = deliveries.latest(events).withColumnRenamed("event_ts", "event_time").persist()
+    current = facts.latest_orders(deliveries.order_events(orders)).persist()
+    day = F.to_date("event_time").alias("event_date")
+
+    def of_events(name: str) -> list:
+        keyword, columns, status = EVENT_FACTS[name]
+        rows = loader_rules.routed(latest.withColumnRenamed(status, "status"), keyword).select(*columns, day)
+        return fact_table(root, name).merge("event_id", events, rows)
+
+    table = fact_table(root, "fact_orders")
+    with ThreadPoolExecutor() as tables:  # the facts do not depend on each other
+        others = {name: tables.submit(of_events, name) for name in EVENT_FACTS}
+        dates = table.merge("order_id", orders, current.select("*", day))
+        rewritten = {name: other.result() for name, other in others.items()}
+    if dates:
+        daily_table(root).replace(facts.fact_order_daily(table.read(deliveries.spark, dates)), dates)
+    for ids in (events, orders, latest, current):
+        ids.unpersist()
+    return rewritten | {"fact_orders": dates}
+
+
+def read_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily revenue, newest date first."""
+    return facts.newest_first(daily_table(root).read(spark).select(*facts.DAILY_COLUMNS))

@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from soukflow.operators import facts, legacy, loader_rules, raw_log, reconciliation, refresh
 from soukflow.operators.live_events import ENVELOPE_COLUMNS
 from soukflow.operators.refresh import Locations
-from soukflow.session import scratch_dir, use_utc
+from soukflow.session import scratch_dir, prepare_session
 from soukflow.sinks import catalog, raw_log_store
 from soukflow.sources.tables import read_table, spread
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(use_utc(spark), tables_dir, "live_lines"))
+    return spread(read_table(prepare_session(spark), tables_dir, "live_lines"))
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(use_utc(spark), tables_dir, "legacy_records"))
+    return spread(read_table(prepare_session(spark), tables_dir, "legacy_records"))
 
 
 def landed_live_events(spark: SparkSession, tables_dir: str, with_quarantine: bool = False) -> DataFrame:

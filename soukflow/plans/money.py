@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from soukflow.operators import amounts, fx, order_state
 from soukflow.plans.core import raw_event_log
-from soukflow.session import use_utc
+from soukflow.session import prepare_session
 from soukflow.sources.tables import read_fx_rates_csv, read_table
 
 
 def rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(use_utc(spark), tables_dir, "fx_rates")
+    return read_table(prepare_session(spark), tables_dir, "fx_rates")
 
 
 def _converted(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from soukflow.operators import vendors
 from soukflow.plans.core import landed_live_events
-from soukflow.session import use_utc
+from soukflow.session import prepare_session
 from soukflow.sources.tables import read_table
 
 
 def alias_book(spark: SparkSession, tables_dir: str) -> vendors.AliasBook:
-    return vendors.AliasBook.from_table(read_table(use_utc(spark), tables_dir, "field_aliases"))
+    return vendors.AliasBook.from_table(read_table(prepare_session(spark), tables_dir, "field_aliases"))
 
 
 def normalized(spark: SparkSession, tables_dir: str, event_types=None, extra=()) -> DataFrame:

@@ -8,9 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """All event times are UTC; dates and collected timestamps follow the session zone."""
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Session-wide settings of the jobs.
+
+    All event times are UTC; dates and collected timestamps follow the session
+    zone.  Folders of partitioned tables are listed by one task per core, where
+    Spark would start a task for each of a table's hundreds of dates.  Small
+    shuffles keep several tasks: what a fact's write costs is its many files,
+    however few bytes they hold.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(cores))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
     return spark
 
 

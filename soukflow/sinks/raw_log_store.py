@@ -124,16 +124,14 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(store)
 
 
-def read_raw_log(spark: SparkSession, store: str, with_batch_day: bool = False) -> DataFrame:
-    """One row per event id across all batches: envelope columns, source and deliveries."""
-    stored = read_store(spark, store).withColumn(
-        "ingested_ts", parse_event_time(F.col("ingested_at"))
-    )
+def latest_deliveries(stored: DataFrame, with_batch_day: bool = False) -> DataFrame:
+    """One row per event id of the stored rows: envelope columns, source and deliveries."""
     kept = F.max_by(
         F.struct(*[F.col(c) for c in ENVELOPE_COLUMNS[1:]], "batch_day", "source"),
         live_events.delivery_rank(),
     ).alias("kept")
-    merged = stored.groupBy("event_id").agg(kept, F.sum("deliveries").alias("deliveries"))
+    timed = stored.withColumn("ingested_ts", parse_event_time(F.col("ingested_at")))
+    merged = timed.groupBy("event_id").agg(kept, F.sum("deliveries").alias("deliveries"))
     cols = [F.col("event_id")] + [F.col("kept." + c).alias(c) for c in ENVELOPE_COLUMNS[1:]]
     cols += [F.col("kept.source").alias("source"), "deliveries"]
     if with_batch_day:
@@ -141,6 +139,11 @@ def read_raw_log(spark: SparkSession, store: str, with_batch_day: bool = False)
     return merged.select(*cols)
 
 
+def read_raw_log(spark: SparkSession, store: str, with_batch_day: bool = False) -> DataFrame:
+    """One row per event id across all batches: envelope columns, source and deliveries."""
+    return latest_deliveries(read_store(spark, store), with_batch_day)
+
+
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     schema = "source_file string, line_no bigint, reason string, line string, batch string"
     if not _exists(spark, quarantine_dir):

@@ -20,6 +20,38 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders below ``path`` that start with ``prefix``; none if ``path`` is not there yet."""
+    p, fs = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    return [name for name in names if name.startswith(prefix)]
+
+
+def write_text(spark: SparkSession, path: str, name: str, text: str) -> None:
+    """Write a small text file into the folder ``path``; readers see it whole or not at all."""
+    p, fs = _fs(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    part = hadoop.Path(p, f"_{name}")
+    out = fs.create(part, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.rename(part, hadoop.Path(p, name))
+
+
+def read_last_text(spark: SparkSession, path: str) -> str | None:
+    """The text of the file in ``path`` whose name is the last in order, if there is one."""
+    p, fs = _fs(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+    names = [name for name in names if not name.startswith(("_", "."))]
+    if not names:
+        return None
+    stream = fs.open(spark._jvm.org.apache.hadoop.fs.Path(p, max(names)))
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Complete versions, oldest first."""
     p, fs = _fs(spark, path)

@@ -32,14 +32,14 @@ def start_live_stream(
     landing_root: str,
     where: Locations,
     checkpoint: str,
-    after_batch: Callable[[SparkSession, DataFrame], None] | None = None,
+    after_batch: Callable[[SparkSession, str], None] | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     pattern: str = "*.jsonl",
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the present files are landed.
 
-    ``after_batch(spark, batch_lines)`` runs after a batch is landed.
+    ``after_batch(spark, batch_id)`` runs after a batch is landed.
     ``pattern`` is what names of files to land look like.
     """
     reader = (
@@ -53,12 +53,10 @@ def start_live_stream(
     arriving = located(reader.load(landing_root))
 
     def land(batch: DataFrame, epoch: int) -> None:
-        lines = numbered(batch, landing_root)
-        raw_log_store.upsert_live_batch(
-            lines, where.store, stream_batch_id(checkpoint, epoch), where.quarantine
-        )
+        batch_id = stream_batch_id(checkpoint, epoch)
+        raw_log_store.upsert_live_batch(numbered(batch, landing_root), where.store, batch_id, where.quarantine)
         if after_batch is not None:
-            after_batch(batch.sparkSession, lines)
+            after_batch(batch.sparkSession, batch_id)
 
     writer = arriving.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

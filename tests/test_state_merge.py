@@ -1,34 +1,91 @@
-"""The merged order state equals a full rebuild after every batch."""
+"""After every merged batch, state, facts and revenue equal a full rebuild.  The events are made up for the test."""
 
 import json
+from pathlib import Path
 
-from soukflow.operators import order_state, refresh, state_merge
+from pyspark.sql import functions as F
+
+from soukflow.operators import facts, order_state, refresh, state_merge
 from soukflow.sinks import raw_log_store
 
+BUILDERS = {
+    "fact_orders": facts.fact_orders,
+    "fact_payments": facts.fact_payments,
+    "fact_refunds": facts.fact_refunds,
+    "fact_shipments": facts.fact_shipments,
+}
+
 
-def envelope(event_id, order_id, amount, hour):
+def event(event_id, kind, order_id, day, amount=10, arrived=9):
     return json.dumps(
         {
-            "event_id": event_id,
-            "event_type": "order_created",
-            "event_time": "2025-01-01T08:00:00Z",
+            "event_id": event_id * 12,
+            "event_type": kind,
+            "event_time": f"2025-01-{day:02}T08:00:00Z",
             "vendor": "vendor_a",
-            "payload": {"order_id": order_id, "amount": amount},
-            "ingested_at": f"2025-01-01T{hour:02}:00:00Z",
+            "payload": {"order_id": order_id, "amount": amount, "status": "SUCCESS", "reason": "late"},
+            "ingested_at": f"2025-01-{arrived:02}T09:00:00Z",
         }
     )
 
 
-def test_redelivery_that_names_another_order_updates_both(spark, lines_df, tmp_path):
+FIRST = [
+    event("a", "order_created", "ORD-1", 1),
+    event("b", "order_created", "ORD-2", 2, 20),
+    event("c", "payment_succeeded", "ORD-1", 3),
+    event("d", "order_created", None, 4),
+]
+BATCHES = {
+    "one": FIRST,
+    # an event delivered again names another order and another day, so the first day becomes empty
+    "two": [event("a", "order_created", "ORD-3", 5, arrived=10), event("e", "shipment_updated", "ORD-2", 2)],
+    # an update moves the second order; a payment turns out to be a refund
+    "three": [event("f", "order_updated", "ORD-2", 6, 0), event("c", "refund_issued", "ORD-1", 3, arrived=11)],
+    # arrives last but was created first, and has no effect on the latest event
+    "four": [event("g", "order_created", "ORD-2", 1, 99), event("h", "order_created", None, 7)],
+}
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def _files(root, table):
+    return {path: path.stat().st_mtime_ns for path in Path(root, table, "files").rglob("*.parquet")}
+
+
+def test_merges_equal_full_rebuilds(spark, lines_df, tmp_path):
+    where, root = refresh.Locations.under(str(tmp_path / "log")), str(tmp_path / "tables")
+    deliveries = state_merge.Deliveries(spark, str(tmp_path / "deliveries"))
+    for batch in [*BATCHES, "one"]:
+        raw_log_store.upsert_live_batch(lines_df(*BATCHES[batch]), where.store, batch)
+        deliveries.resolve(where.store, batch)
+        state_merge.merge_order_state(deliveries, batch, str(tmp_path / "state"), with_daily=True)
+        before = _files(root, "fact_orders")
+        rewritten = state_merge.merge_facts(deliveries, batch, root)
+
+        log = refresh.stored_raw_log(spark, where)
+        state = order_state.order_state_with_flag(log)
+        stored = state_merge.order_state_table(str(tmp_path / "state")).read(spark)
+        assert _rows(stored.select(*order_state.ORDER_STATE_COLUMNS)) == _rows(order_state.order_current_state(log))
+        daily = order_state.daily_revenue_corrected(state).collect()
+        assert state_merge.read_daily(spark, str(tmp_path / "state")).collect() == daily
+        for name, build in BUILDERS.items():
+            fact = state_merge.fact_table(root, name).read(spark)
+            assert _rows(fact.drop("event_date")) == _rows(build(log)), (batch, name)
+            assert fact.filter(~F.col("event_date").eqNullSafe(F.to_date("event_time"))).count() == 0
+        assert state_merge.read_daily(spark, root).collect() == facts.daily_revenue_report(facts.fact_orders(log)).collect()
+
+        days = {None if day is None else day.day for day in rewritten["fact_orders"]}
+        if batch == "two":
+            assert days == {1, 2, 5} and not list(Path(root, "fact_orders", "files").glob("version=1/event_date=2025-01-01"))
+        assert before.items() <= _files(root, "fact_orders").items()
+
+
+def test_deliveries_are_found_again_after_a_restart(spark, lines_df, tmp_path):
     where = refresh.Locations.under(str(tmp_path / "log"))
-    state_path = str(tmp_path / "state")
-    first = [envelope("a" * 12, "ORD-1", 10, 9), envelope("b" * 12, "ORD-2", 20, 9)]
-    moved = [envelope("a" * 12, "ORD-3", 10, 11)]
-    for batch, texts in (("one", first), ("two", moved), ("one", first)):
-        raw_log_store.upsert_live_batch(lines_df(*texts), where.store, batch)
-        log, deliveries = refresh.stored_raw_log(spark, where), refresh.stored_deliveries(spark, where)
-        landed = raw_log_store.read_batch(spark, where.store, batch)
-        state_merge.merge_state(spark, log, deliveries, landed, state_path)
-        stored = state_merge.read_state(spark, state_path).select(*order_state.ORDER_STATE_COLUMNS)
-        assert sorted(stored.collect()) == sorted(order_state.order_current_state(log).collect())
-    assert {row.order_id for row in stored.collect()} == {"ORD-2", "ORD-3"}
+    path = str(tmp_path / "deliveries")
+    assert state_merge.Deliveries.stored(spark, path).merged == []
+    raw_log_store.upsert_live_batch(lines_df(*FIRST), where.store, "one")
+    state_merge.Deliveries(spark, path).resolve(where.store, "one")
+    assert state_merge.Deliveries.stored(spark, path).merged == ["one"]
