@@ -154,14 +154,17 @@ def _cut(text: Column, repeated: Column) -> Column:
 def repeated_pieces(docs: DataFrame) -> DataFrame:
     """``(doc_id, version, repeated)``: for documents that repeat earlier windows, the numbers of the pieces covered.
 
-    The windows are computed twice, which takes less than storing them.
+    Half a window's key is enough to set aside the many that occur once; the
+    others are compared by the whole of it.  The windows are computed twice,
+    which takes less than storing them.
     """
-    windows = passage_windows(docs)
-    place = F.struct("doc_id", "version", "at")
+    windows, place = passage_windows(docs), F.struct("doc_id", "version", "at")
+    often = cut_lineage(windows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key"))
+    found = cut_lineage(windows.join(often, "key", "left_semi"))
     first = cut_lineage(
-        windows.groupBy("key", "more").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+        found.groupBy("key", "more").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     )
-    later = windows.join(first.select("key", "more", "first"), ["key", "more"]).filter(place > F.col("first"))
+    later = found.join(first.select("key", "more", "first"), ["key", "more"]).filter(place > F.col("first"))
     covered = F.explode(F.sequence(F.col("at"), F.col("at") + F.col("size") - 1))
     return later.select("doc_id", "version", covered.alias("piece")).groupBy("doc_id", "version").agg(
         F.sort_array(F.collect_set("piece")).alias("repeated")
