@@ -87,7 +87,7 @@ def text_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def passage_windows(docs: DataFrame) -> DataFrame:
-    """``(doc_id, version, at, size, key, more)``: first piece, number of pieces and key, in two halves, of each window.
+    """``(doc_id, version, at, size, key, more)``: first piece, number of pieces and 96-bit key of each window.
 
     ``version`` is a hash of the text, so that rows that share a ``doc_id`` but
     not their text count as different documents.  White space within a piece
@@ -99,14 +99,14 @@ def passage_windows(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, "text", _SLICE_BYTES):
             text, at, size, keys = text_windows(batch.column("text").to_pylist())
             ids = [batch.column(name).to_numpy()[text] for name in ("doc_id", "version")]
-            halves = np.ascontiguousarray(keys.T).view(np.int64)
-            columns = [*ids, at.astype(np.int32), size.astype(np.int8), *halves]
+            key, more = keys[:, 0].copy().view(np.int64), (keys[:, 1] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            columns = [*ids, at.astype(np.int32), size.astype(np.int8), key, more]
             names = ["doc_id", "version", "at", "size", "key", "more"]
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_version(F.col("text")).alias("version"), F.col("text").cast("string"))
     return texts.filter("doc_id is not null and text is not null").mapInArrow(
-        per_batch, "doc_id long, version long, at int, size byte, key long, more long"
+        per_batch, "doc_id long, version int, at int, size byte, key long, more int"
     )
 
 
@@ -154,7 +154,7 @@ def _cut(text: Column, repeated: Column) -> Column:
 def repeated_pieces(docs: DataFrame) -> DataFrame:
     """``(doc_id, version, repeated)``: for documents that repeat earlier windows, the numbers of the pieces covered.
 
-    Half a window's key is enough to set aside the many that occur once; the
+    Most of a window's key is enough to set aside the many that occur once; the
     others are compared by the whole of it.  The windows are computed twice,
     which takes less than storing them.
     """

@@ -67,7 +67,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     text = F.col("text").cast("string")
     return docs.select(F.col("doc_id").cast("long"), text_version(text).alias("version"), text.alias("text")).mapInArrow(
-        per_batch, "doc_id long, version long, bits long"
+        per_batch, "doc_id long, version int, bits long"
     )
 
 

@@ -54,5 +54,5 @@ def free_name(columns: Iterable[str], base: str) -> str:
 
 
 def text_version(text: Column) -> Column:
-    """Tells apart the texts of rows that share a ``doc_id``."""
-    return F.xxhash64(text.cast("string"))
+    """Tells apart the texts of rows that share a ``doc_id``, by a 32-bit hash."""
+    return F.hash(text.cast("string"))
