@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints and a multi-index over their segments.
+"""Near-duplicate documents by SimHash fingerprints and an index of their one-bit variants.
 
 A fingerprint's bit is the majority of that bit over the XXH64 values of the
 document's word shingles.  Two documents link when their fingerprints differ
