@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soukflow.llm.words import plain_words, slices
-from soukflow.session import cut_lineage
+from soukflow.session import cut_lineage, scratch_dir
 
 BUCKET_BITS = 18
 BEGINNINGS = (3, 4, 5, 6, 7)
@@ -138,7 +138,9 @@ def learn_classifier(docs: DataFrame, labels: DataFrame, prior: float | None = N
         extract, "kind string, features binary"
     )
     found = {"confirmed": [], "unlabelled": []}
-    for row in sample.toLocalIterator():
+    path = scratch_dir(docs.sparkSession, "toxicity-sample")
+    sample.write.parquet(path)
+    for row in docs.sparkSession.read.parquet(path).coalesce(8).toLocalIterator():
         found[row.kind].append(np.frombuffer(row.features, np.uint32))
     return fit(found["confirmed"], found["unlabelled"], prior)
 
