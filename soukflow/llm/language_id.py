@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ LEAST_SCORE = 0.05
 _SLICE_BYTES = 1 << 20
 _SLICE_ROWS = 512
 _TABLE_SIZE = 1 << 24
+_GRAMS_AT_ONCE = 8192
 
 
 @cache
@@ -63,9 +64,9 @@ def trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return alphabet[np.column_stack([values // size**2, values // size % size, values % size])], of, text_of[1:-1][whole]
 
 
-@cache
+@lru_cache(1 << 15)
 def _letter_vector(point: int) -> np.ndarray:
-    return np.random.default_rng(point).choice(np.array([-1, 1], np.float32), DIMENSIONS)
+    return np.random.default_rng(point).choice(np.array([-1, 1], np.int8), DIMENSIONS)
 
 
 def trigram_vectors(grams: np.ndarray) -> np.ndarray:
@@ -76,6 +77,25 @@ def trigram_vectors(grams: np.ndarray) -> np.ndarray:
     return np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[second] * vectors[third]
 
 
+def bundles(grams: np.ndarray, of: np.ndarray, row: np.ndarray, rows: int, share: np.ndarray | None = None) -> np.ndarray:
+    """The sum of each row's trigram vectors, every place weighted by its ``share``.
+
+    ``of`` and ``row`` give each place's trigram and row.  So many trigrams at a
+    time have vectors, so a text in a script of many letters needs no more memory.
+    """
+    total = np.zeros((rows, DIMENSIONS), np.float32)
+    if len(grams) > _GRAMS_AT_ONCE:
+        order = np.argsort(of)
+        of, row, share = of[order], row[order], None if share is None else share[order]
+    for start in range(0, len(grams), _GRAMS_AT_ONCE):
+        some = grams[start : start + _GRAMS_AT_ONCE]
+        places = slice(*np.searchsorted(of, [start, start + len(some)])) if len(grams) > len(some) else slice(None)
+        cell = row[places] * len(some) + of[places] - start
+        weights = np.bincount(cell, None if share is None else share[places], rows * len(some)).astype(np.float32)
+        total += weights.reshape(rows, -1) @ trigram_vectors(some).astype(np.float32)
+    return total
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     norms = np.linalg.norm(rows, axis=1, keepdims=True)
     return rows / np.where(norms == 0, 1, norms)
@@ -93,9 +113,7 @@ class Profiles:
         grams, of, text = trigrams(texts)
         if not len(of) or not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        counts = np.bincount(text * len(grams) + of, minlength=len(texts) * len(grams)).astype(np.float32)
-        vectors = counts.reshape(len(texts), -1) @ trigram_vectors(grams)
-        cosines = _unit(vectors) @ self.prototypes.T
+        cosines = _unit(bundles(grams, of, text, len(texts))) @ self.prototypes.T
         best, known = cosines.argmax(axis=1), np.bincount(text, minlength=len(texts)) > 0
         names = [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)]
         return names, np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0).astype(float)
@@ -114,9 +132,7 @@ def learn_profiles(labelled: DataFrame) -> Profiles:
             grams, of, text = trigrams(batch.column("text").to_pylist())
             if len(of):
                 share = 1 / np.bincount(text, minlength=batch.num_rows)[text]
-                size = len(languages) * len(grams)
-                weights = np.bincount(number[text] * len(grams) + of, share, size).astype(np.float32)
-                for name, vector in zip(languages, weights.reshape(len(languages), -1) @ trigram_vectors(grams), strict=True):
+                for name, vector in zip(languages, bundles(grams, of, number[text], len(languages), share), strict=True):
                     sums[str(name)] = sums.get(str(name), 0) + vector.astype(float)
         if sums:
             yield pa.RecordBatch.from_arrays(

@@ -121,6 +121,21 @@ def test_standard_license_notices_and_altered_ones():
         assert {label for text, _, _, label, _ in found if text == number} == labels
 
 
+def test_texts_of_very_many_trigrams_are_summed_in_parts():
+    rng = np.random.default_rng(1)
+    texts = ["".join(map(chr, (0x4E00 + rng.integers(0, 3000, n)).tolist())) for n in (30_000, 50, 0)]
+    grams, of, text = language_id.trigrams(texts)
+    assert len(grams) > 20_000
+    found = language_id.bundles(grams, of, text, len(texts))
+    for row, made_up in enumerate(texts):
+        expected = np.zeros(language_id.DIMENSIONS)
+        padded = [0, *map(ord, made_up), 0]
+        for at in range(len(made_up)):
+            letters = np.array([padded[at : at + 3]])
+            expected += language_id.trigram_vectors(letters)[0]
+        assert (found[row] == expected).all()
+
+
 def test_languages_are_learned_from_text_only(spark):
     made_up = {"xx": ["katoni", "makuto", "nakito"], "yy": ["strölf", "grünsch", "schtwelm"]}
     rng = random.Random(2)
