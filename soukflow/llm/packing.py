@@ -6,8 +6,10 @@ sequences that can take a piece under every capacity, the one chosen has the
 smallest weighted norm of what would be left, or the largest weighted dot
 product of the piece with what is left.
 
-Each task packs the documents it reads, in groups of ``GROUP_PIECES``, so
-nothing is shuffled and a group costs the same at any size of the corpus.
+Texts become token ids where they are read.  Pieces that fill a sequence stay
+there; the others are spread by hash over groups of about ``GROUP_PIECES``, and
+each task packs one group.  So every group is full and mixed however the input's
+files are laid out, and costs the same at any size of the corpus.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +32,20 @@ from soukflow.llm.words import slices
 GROUP_PIECES = 8192
 _SLICE_BYTES = 2 << 20
 SEPARATOR_ID = 0
+_PIECE = {"doc_id": "long", "piece": "int", "start": "long", "length": "long", "ids_crc32": "long"}
 
 
 @dataclass(frozen=True)
 class Capacity:
-    """What one sequence may hold.  A limit of None follows from the tokens and never binds."""
+    """What one sequence may hold, and how much each of the three counts when one is chosen.
+
+    A limit of None follows from the tokens: it takes part in the choice but never costs a sequence.
+    """
 
     tokens: int = 2048
     documents: int | None = None
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 0.2, 0.2)
     choose_by: str = "norm"
 
     def limits(self) -> np.ndarray:
@@ -76,6 +83,41 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return sequence, offset
 
 
+def _with_places(pieces: pa.Table, sequence: np.ndarray, offset: np.ndarray) -> pa.Table:
+    """The pieces with their sequence and their place in it, before the token ids."""
+    at = len(_PIECE)
+    return pieces.add_column(at, "sequence_id", pa.array(sequence)).add_column(at + 1, "offset", pa.array(offset))
+
+
+def _in_pieces(docs: DataFrame, vocabulary: str, size: int, with_ids: bool) -> DataFrame:
+    """``(doc_id, piece, start, length, ids_crc32[, token_ids])`` for every piece of at most ``size`` tokens."""
+    separator = np.array([SEPARATOR_ID], np.uint32)
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordTokenizer(vocabulary)
+        for batch in slices(batches, "text", _SLICE_BYTES):
+            rows = []
+            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
+                ids = np.concatenate([words.ids(text), separator]).astype("<u4")
+                rows += [(doc_id, i, at, ids[at : at + size]) for i, at in enumerate(range(0, len(ids), size))]
+            doc_ids, pieces, starts, ids = zip(*rows, strict=True)
+            lengths = np.array([len(i) for i in ids], np.int64)
+            columns = [
+                pa.array(doc_ids, pa.int64()),
+                pa.array(pieces, pa.int32()),
+                pa.array(starts, pa.int64()),
+                pa.array(lengths),
+                pa.array([zlib.crc32(i.tobytes()) for i in ids], pa.int64()),
+            ]
+            if with_ids:
+                ends = np.r_[0, np.cumsum(lengths)].astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays(columns, [*_PIECE, *["token_ids"] * with_ids])
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in _PIECE.items()) + ", token_ids array<int>" * with_ids
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(per_partition, schema)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str | None = None, capacity: Capacity = Capacity(), with_ids: bool = True
 ) -> DataFrame:
@@ -87,42 +129,37 @@ def pack_documents(
     token capacity are cut.  Rows that repeat a ``doc_id`` are packed each on
     their own.  ``ids_crc32`` is the CRC-32 of the piece's little-endian 32-bit
     ids; ``sequence_id`` and ``offset`` place the piece.
+
+    The rows of ``docs`` are counted first, for the number of groups.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    names = [part.split()[0] for part in schema.split(", ")] + ["token_ids"] * with_ids
-    separator = np.array([SEPARATOR_ID], np.uint32)
-
-    def placed(rows: list[tuple], first: int) -> tuple[pa.RecordBatch, int]:
-        doc_ids, pieces, starts, ids = zip(*rows, strict=True)
-        lengths = np.array([len(i) for i in ids], np.int64)
-        sequence, offset = best_fit(lengths, capacity)
-        crcs = [zlib.crc32(i.astype("<u4").tobytes()) for i in ids]
-        columns = [
-            pa.array(doc_ids, pa.int64()),
-            pa.array(pieces, pa.int32()),
-            *(pa.array(x, pa.int64()) for x in (starts, lengths, crcs, sequence + first, offset)),
-        ]
-        if with_ids:
-            ends = np.r_[0, np.cumsum(lengths)].astype(np.int32)
-            columns.append(pa.ListArray.from_arrays(ends, np.concatenate(ids).astype(np.int32)))
-        return pa.RecordBatch.from_arrays(columns, names), first + int(sequence.max()) + 1
-
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, size = WordTokenizer(path), capacity.tokens
-        rows, next_sequence = [], TaskContext.get().partitionId() << 36
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
-                ids = np.concatenate([words.ids(text), separator])
-                for piece, start in enumerate(range(0, len(ids), size)):
-                    rows.append((doc_id, piece, start, ids[start : start + size]))
-                    if len(rows) == GROUP_PIECES:
-                        packed, next_sequence = placed(rows, next_sequence)
-                        yield packed
-                        rows = []
-        if rows:
-            yield placed(rows, next_sequence)[0]
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        per_partition, schema + ", token_ids array<int>" * with_ids
-    )
+    groups = max(1, round(docs.count() / GROUP_PIECES))
+    pieces = _in_pieces(docs, path, capacity.tokens, with_ids)
+
+    def placed(batches: list[pa.RecordBatch], first: int) -> tuple[pa.Table, int]:
+        # in an order of their own, so that a task that runs again packs alike
+        rows = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ("doc_id", "piece", "ids_crc32")])
+        sequence, offset = best_fit(rows["length"].to_numpy(), capacity)
+        return _with_places(rows, sequence + first, offset), first + int(sequence.max()) + 1
+
+    def per_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held, next_sequence = [], 0, TaskContext.get().partitionId() << 36
+        for batch in batches:
+            full = pc.equal(batch["length"], capacity.tokens)
+            whole, rest = pa.Table.from_batches([batch.filter(full)]), batch.filter(pc.invert(full))
+            if whole.num_rows:
+                numbers = np.arange(next_sequence, next_sequence + whole.num_rows)
+                next_sequence += whole.num_rows
+                yield from _with_places(whole, numbers, np.zeros_like(numbers)).to_batches()
+            waiting, held = [*waiting, rest], held + rest.num_rows
+            if held >= 2 * GROUP_PIECES:
+                packed, next_sequence = placed(waiting, next_sequence)
+                yield from packed.to_batches()
+                waiting, held = [], 0
+        if held:
+            yield from placed(waiting, next_sequence)[0].to_batches()
+
+    names = [*_PIECE, "sequence_id", "offset", *["token_ids"] * with_ids]
+    schema = ", ".join(f"{name} {_PIECE.get(name, 'long')}" for name in names if name != "token_ids")
+    by_group = pieces.repartition(groups, F.xxhash64("doc_id", "piece", "ids_crc32"))
+    return by_group.mapInArrow(per_group, schema + ", token_ids array<int>" * with_ids)

@@ -53,3 +53,16 @@ def test_packed_pieces_are_a_round_trip(spark):
 
 def test_packing_nothing(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), VOCABULARY).count() == 0
+
+
+def test_file_layout_changes_no_sequence(spark):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["one", "two,", "three"], k=rng.choice([3, 200, 900, 1500]))) for _ in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    few, many = (
+        {tuple(r) for r in pack_documents(docs.repartition(n), VOCABULARY, with_ids=False).collect()} for n in (1, 40)
+    )
+    assert few == many
+    lengths = [r[3] for r in few]
+    least = max(sum(lengths) / 2048, sum(n > 1024 for n in lengths))
+    assert len({r[5] for r in few}) <= 1.02 * least + 1
