@@ -1,15 +1,15 @@
-"""Near-duplicate documents by SimHash fingerprints and an index of their one-bit variants.
+"""Near-duplicate documents by SimHash fingerprints and a multi-index of their segments.
 
 A fingerprint's bit is the majority of that bit over the XXH64 values of the
 document's word shingles.  Two documents link when their fingerprints differ
 in few bits; groups are the connected components of these links.
 
-The index enumerates, segment by segment, the fingerprints within a small
-Hamming ball of each segment while the other segments complete the key.  Two
-fingerprints within ``max_bits`` then meet under at least one key, and no key
-can hold more fingerprints than one ball has, so a bucket never grows with the
-data and no pairs of a large group are enumerated.  The neighbours under a key
-are linked in a chain after their complete distance is verified.
+The index has one table per segment of the fingerprint, keyed by the bits of all
+other segments.  A look-up enumerates a small Hamming ball within each of the
+segments before the table's own, fetches the table's matches, and verifies their
+complete distance.  Two fingerprints that differ in two bits meet in the table of
+the later one's segment.  A bucket holds only fingerprints that differ within a
+single segment, so even thousands of near copies spread over many buckets.
 
 Copies are reduced to one row per fingerprint before the index is built.
 """
@@ -21,7 +21,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -71,35 +71,47 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def ball_keys(bits: Column, segments: int) -> Column:
-    """The fingerprint itself and, for each segment, its variants with one bit of the segment changed."""
-    width = BITS // segments
-    flips = [
-        1 << position
-        for segment in range(segments)
-        for position in range(segment * width, BITS if segment == segments - 1 else (segment + 1) * width)
-    ]
-    signed = [0, *(flip - (1 << BITS) if flip >> (BITS - 1) else flip for flip in flips)]
-    return F.transform(F.array(*map(F.lit, signed)), lambda flip: bits.bitwiseXOR(flip))
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def _segment_bits(segments: int) -> list[range]:
+    """The bit places of each segment; the widths differ by one at most."""
+    cuts = [BITS * i // segments for i in range(segments + 1)]
+    return [range(low, high) for low, high in zip(cuts, cuts[1:], strict=False)]
+
+
+def table_key(bits: Column, own: range) -> Column:
+    """The key of a fingerprint in one segment's table: its bits outside the segment.
+
+    Keys of different tables may coincide; the complete distance tells such matches apart.
+    """
+    return bits.bitwiseAND(F.lit(_signed(((1 << BITS) - 1) ^ sum(1 << place for place in own))))
+
+
+def probe_keys(bits: Column, max_bits: int, segments: int) -> Column:
+    """The keys to look up: in each table, the fingerprint's own and those one bit away in an earlier segment."""
+    keys = []
+    for own in _segment_bits(segments):
+        ball = [0, *(1 << place for place in range(own.start))] if max_bits == 2 else [0]
+        flips = F.array(*(F.lit(_signed(flip)) for flip in ball))
+        keys.append(F.transform(flips, lambda flip, own=own: table_key(bits, own).bitwiseXOR(flip)))
+    return F.concat(*keys)
 
 
 def linked_fingerprints(nodes: DataFrame, max_bits: int, segments: int = 4) -> DataFrame:
     """``(src, dst)`` fingerprints that differ in at most ``max_bits`` (0 to 2) bits.
 
-    ``nodes`` has one row ``bits`` per distinct fingerprint.  The links connect
-    everything within the distance, directly or in steps.
+    ``nodes`` has one row ``bits`` per distinct fingerprint.  Every such pair is
+    found, some of them more than once.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("fingerprints are linked at 0, 1 or 2 differing bits")
-    keyed = nodes.select("bits", F.explode(ball_keys(F.col("bits"), segments)).alias("key"))
-    if max_bits == 1:
-        # only a variant and a stored fingerprint meet at one bit, not two variants
-        stored = nodes.select(F.col("bits").alias("key"), F.col("bits").alias("other"))
-        pairs = keyed.join(stored, "key")
-    else:
-        pairs = keyed.select("bits", F.lag("bits").over(Window.partitionBy("key").orderBy("bits")).alias("other"))
-    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))).between(1, max_bits)
-    return pairs.filter(near).select(F.col("bits").alias("src"), F.col("other").alias("dst"))
+    tables = F.array(*(table_key(F.col("bits"), own) for own in _segment_bits(segments)))
+    stored = nodes.select(F.col("bits").alias("dst"), F.explode(tables).alias("key"))
+    probes = nodes.select(F.col("bits").alias("src"), F.explode(probe_keys(F.col("bits"), max_bits, segments)).alias("key"))
+    near = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))).between(1, max_bits)
+    return probes.join(stored, (probes["key"] == stored["key"]) & near).select("src", "dst")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:

@@ -57,6 +57,19 @@ def test_near_duplicates_equal_all_pairs_comparison(spark):
     assert kept.filter("doc_id is null").count() == 1
 
 
+def test_segment_tables_find_every_pair_within_the_distance(spark):
+    rng = random.Random(9)
+    prints = {0, (1 << 64) - 1}
+    for centre in (rng.getrandbits(64) for _ in range(4)):
+        prints |= {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 3))) for _ in range(150)}
+    signed = [p - (1 << 64) if p >> 63 else p for p in prints]
+    nodes = spark.createDataFrame([(p,) for p in signed], "bits long")
+    for max_bits, segments in ((0, 4), (1, 4), (2, 4), (2, 3), (2, 1)):
+        found = {frozenset(row) for row in simhash.linked_fingerprints(nodes, max_bits, segments).collect()}
+        pairs = ((a, b) for i, a in enumerate(signed) for b in signed[:i])
+        assert found == {frozenset(p) for p in pairs if ((p[0] ^ p[1]) & ((1 << 64) - 1)).bit_count() <= max_bits}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
