@@ -94,9 +94,9 @@ def probe_keys(bits: Column, max_bits: int, segments: int) -> Column:
     keys = []
     for own in _segment_bits(segments):
         ball = [0, *(1 << place for place in range(own.start))] if max_bits == 2 else [0]
-        flips = F.array(*(F.lit(_signed(flip)) for flip in ball))
-        keys.append(F.transform(flips, lambda flip, own=own: table_key(bits, own).bitwiseXOR(flip)))
-    return F.concat(*keys)
+        key = table_key(bits, own)
+        keys += [key.bitwiseXOR(F.lit(_signed(flip))) for flip in ball]
+    return F.array(*keys)
 
 
 def linked_fingerprints(nodes: DataFrame, max_bits: int, segments: int = 4) -> DataFrame:
