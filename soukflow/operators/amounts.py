@@ -29,6 +29,7 @@ def event_money(raw_log: DataFrame) -> DataFrame:
             F.lit(keyword).alias("kind"),
             F.col("event_id").alias("id"),
             order_id_rule(doc).alias("order_id"),
+            F.col("event_ts").alias("event_time"),
             F.to_date("event_ts").alias("event_date"),
             currency_rule(doc).alias("currency"),
             amount_rule(doc).alias("amount"),
@@ -45,6 +46,7 @@ def order_money(state: DataFrame) -> DataFrame:
         F.lit("order").alias("kind"),
         F.col("order_id").alias("id"),
         "order_id",
+        F.col("created_at").alias("event_time"),
         F.to_date("created_at").alias("event_date"),
         "currency",
         "amount",

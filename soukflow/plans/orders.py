@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from soukflow.operators import facts, order_state
+from pyspark.sql import functions as F
+
+from soukflow.operators import amounts, facts, lifecycle, order_state
+from soukflow.operators.legacy import LEGACY_VENDOR
 from soukflow.plans.core import raw_event_log
+from soukflow.plans.money import rates
+from soukflow.plans.vendors import normalized
 
 
 def _state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +70,31 @@ def order_event_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_id", "event_type", "vendor", "event_ts", order_id_rule(F.col("doc")).alias("order_id")
     )
     return timeline.order_event_timeline(events)
+
+
+def order_lifecycle_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live events that break their order's natural course."""
+    return lifecycle.order_lifecycle_violations(normalized(spark, tables_dir))
+
+
+def shipment_last_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payment behind each shipment, to find goods that moved before they were paid for."""
+    log = raw_event_log(spark, tables_dir)
+    return lifecycle.shipment_last_payment(facts.fact_shipments(log), facts.fact_payments(log))
+
+
+def order_cash_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's payments and refunds with the running balance.
+
+    Live entries come from the vendors' normalised payloads, so that renamed
+    keys count with their true amount; legacy ones from the loader's rules.
+    """
+    columns = ["event_id", "order_id", "event_time", "kind", "status", "currency", "amount"]
+    live = normalized(spark, tables_dir, ["payment_succeeded", "refund_issued"]).select(
+        "*",
+        F.col("event_ts").alias("event_time"),
+        F.when(F.col("event_type") == "refund_issued", "refund").otherwise("payment").alias("kind"),
+    )
+    legacy = raw_event_log(spark, tables_dir).filter(F.col("vendor") == LEGACY_VENDOR)
+    money = amounts.event_money(legacy).withColumnRenamed("id", "event_id")
+    return lifecycle.order_cash_ledger(live.select(columns).unionByName(money.select(columns)), rates(spark, tables_dir))
