@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soukflow.operators import audits, commerce, skus, vendors
+from soukflow.operators import association, audits, commerce, skus, vendors
 from soukflow.plans.core import landed_live_events
 from soukflow.plans.vendors import alias_book, line_items, normalized
 
@@ -63,13 +63,20 @@ def sku_refund_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skus.sku_refund_rate(line_items(spark, tables_dir))
 
 
-def sku_copurchase_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct SKUs of each created order."""
     book = alias_book(spark, tables_dir).restricted(["order_created"])
     orders = landed_live_events(spark, tables_dir).filter(F.col("event_type") == "order_created")
-    baskets = vendors.shaped_events(orders, book).select(
-        vendors.basket_skus(F.col("doc"), book).alias("skus")
-    )
-    return skus.sku_copurchase_pairs(baskets)
+    return vendors.shaped_events(orders, book).select(vendors.basket_skus(F.col("doc"), book).alias("skus"))
+
+
+def sku_copurchase_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return skus.sku_copurchase_pairs(_baskets(spark, tables_dir))
+
+
+def sku_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which SKUs predict another in the same basket, for recommendations."""
+    return association.sku_association_rules(_baskets(spark, tables_dir))
 
 
 def approx_top_skus(spark: SparkSession, tables_dir: str) -> DataFrame:

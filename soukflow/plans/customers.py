@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from soukflow.operators import customers
+from soukflow.operators import customer_ranges, customers
 from soukflow.plans.money import rates
 from soukflow.plans.vendors import normalized
+from soukflow.session import scratch_dir
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +35,10 @@ def customer_identity_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     rows = customers.customer_orders(normalized(spark, tables_dir, ["order_created"]))
     return components.customer_identity_graph(rows)
+
+
+def customers_by_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers of every range of days, answered from stored daily sketches alone."""
+    store = customer_ranges.daily_sketches(scratch_dir(spark, "daily-customers"))
+    customer_ranges.add_customers(normalized(spark, tables_dir, ["order_created"]), store)
+    return customer_ranges.customers_by_date_range(spark, store)
