@@ -28,13 +28,13 @@ def _canonical_text(text: str | None) -> str | None:
         return None
     try:
         return json.dumps(json.loads(text), sort_keys=True)
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
 
 
 @F.pandas_udf(T.StringType())
 def canonical_json(records: pd.Series) -> pd.Series:
-    """Canonical JSON text of each record; NULL when the text is not JSON."""
+    """Canonical JSON text of each record; NULL when the text is not JSON or is nested too deeply."""
     return records.map(_canonical_text)
 
 

@@ -12,11 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from soukflow.functions.pseudonyms import without_addresses
 from soukflow.operators import facts, legacy, loader_rules, raw_log, reconciliation, refresh
 from soukflow.operators.live_events import ENVELOPE_COLUMNS
 from soukflow.operators.refresh import Locations
 from soukflow.session import scratch_dir, prepare_session
-from soukflow.sinks import catalog, raw_log_store
+from soukflow.sinks import catalog, raw_log_store, warehouse
 from soukflow.sources.tables import read_table, spread
 
 
@@ -68,6 +69,19 @@ def raw_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def pseudonymized_event_log(spark: SparkSession, tables_dir: str, secret: str = "demo-secret") -> DataFrame:
+    """A copy of the raw event log for analysts, in a table of its own, without email addresses in payloads.
+
+    The same address has the same token in every feed.  ``secret`` decides the
+    tokens and is not stored; the default is for trials only.
+    """
+    columns = [F.col(c) for c in (*ENVELOPE_COLUMNS, "copy.replaced")]
+    log = raw_event_log(spark, tables_dir).withColumn("copy", without_addresses(F.col("payload"), secret))
+    where = Locations.under(scratch_dir(spark, "pseudonyms")).warehouse
+    warehouse.replace_table(log.withColumn("payload", F.col("copy.payload")).select(columns), where, "event_log_copy")
+    return warehouse.read_table(spark, where, "event_log_copy")
+
+
 def loader_field_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loader_rules.loader_field_extraction(raw_event_log(spark, tables_dir))
 
