@@ -17,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOKEN_DIGITS = 24
 #: What Unicode calls white space; ``\s`` would count four control characters more.
-_SPACE = r"\x09-\x0D\x20\x85\xA0  -     　"
+_SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 # a match starts where a run does, so that a long run without an address is read once
 _ADDRESS = re.compile(f"(?<![^{_SPACE}])[^{_SPACE}@]*+@[^{_SPACE}]*+")
 
