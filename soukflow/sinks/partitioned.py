@@ -70,22 +70,24 @@ class PartitionedTable:
         listed = json.dumps({"version": version, "parts": parts})
         versioned.write_text(spark, os.path.join(self.path, "parts"), f"{version:08}.json", listed)
 
-    def merge(self, key: str, touched: DataFrame, fresh: DataFrame) -> list:
+    def merge(self, key: str, touched: DataFrame, fresh: DataFrame, values: list | None = None) -> list:
         """Replace the rows whose ``key`` is in ``touched`` by ``fresh``; returns the partitions rewritten.
 
-        ``fresh`` has the partition column too; it is read more than once.  If
-        ``touched`` has it as well, the key alone decides the partition.
-        Otherwise the stored keys are read to find where the old rows are.
-        Null keys are equal.
+        ``fresh`` has the partition column too.  ``values`` are the partitions
+        of all old and new rows, if known.  Otherwise ``fresh`` is read more than
+        once, and if ``touched`` has the partition column as well, the key alone
+        decides it; if not, the stored keys are read to find where the old rows
+        are.  Null keys are equal.
         """
         spark = fresh.sparkSession
-        held = touched
-        if self.column not in touched.columns:
-            stored = self.read(spark)
-            held = stored.join(touched, _same(stored, touched, key), "left_semi")
-            held = held.select(self.column).union(fresh.select(self.column))
-        # one value per partition at most
-        values = [row[0] for row in held.select(self.column).distinct().collect()]
+        if values is None:
+            held = touched
+            if self.column not in touched.columns:
+                stored = self.read(spark)
+                held = stored.join(touched, _same(stored, touched, key), "left_semi")
+                held = held.select(self.column).union(fresh.select(self.column))
+            # one value per partition at most
+            values = [row[0] for row in held.select(self.column).distinct().collect()]
         if values:
             old = self.read(spark, values)
             self.replace(old.join(touched, _same(old, touched, key), "left_anti").unionByName(fresh), values)

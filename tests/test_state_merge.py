@@ -89,3 +89,21 @@ def test_deliveries_are_found_again_after_a_restart(spark, lines_df, tmp_path):
     raw_log_store.upsert_live_batch(lines_df(*FIRST), where.store, "one")
     state_merge.Deliveries(spark, path).resolve(where.store, "one")
     assert state_merge.Deliveries.stored(spark, path).merged == ["one"]
+
+
+def test_batches_merged_together_equal_a_full_rebuild(spark, lines_df, tmp_path):
+    where, root = refresh.Locations.under(str(tmp_path / "log")), str(tmp_path / "tables")
+    for batch, events in BATCHES.items():
+        raw_log_store.upsert_live_batch(lines_df(*events), where.store, batch)
+    deliveries = state_merge.Deliveries(spark, str(tmp_path / "deliveries"))
+    deliveries.resolve(where.store, *BATCHES)
+    rewritten = state_merge.merge_facts_of(deliveries, [*BATCHES, "one"], root)
+    state_merge.merge_order_states(deliveries, [*BATCHES, "one"], root)
+
+    log = refresh.stored_raw_log(spark, where)
+    assert {day.day for day in rewritten[1]["fact_orders"]} == {1, 2, 5}
+    for name, build in BUILDERS.items():
+        assert _rows(state_merge.fact_table(root, name).read(spark).drop("event_date")) == _rows(build(log)), name
+    assert state_merge.read_daily(spark, root).collect() == facts.daily_revenue_report(facts.fact_orders(log)).collect()
+    stored = state_merge.order_state_table(root).read(spark).select(*order_state.ORDER_STATE_COLUMNS)
+    assert _rows(stored) == _rows(order_state.order_current_state(log))
