@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from soukflow.functions.times import seconds_between
+from soukflow.session import cut_lineage
 
 HOT_ORDER_EVENTS = 200_000
 CHUNK_EVENTS = 100_000
@@ -34,11 +35,15 @@ def order_event_timeline(
     hot_threshold: int = HOT_ORDER_EVENTS,
     chunk_events: int = CHUNK_EVENTS,
 ) -> DataFrame:
-    """``events`` has order_id, event_id, event_type, vendor, event_ts; NULL ids are dropped."""
-    ev = events.filter(F.col("order_id").isNotNull()).withColumn("_k", _sort_key())
+    """``events`` has order_id, event_id, event_type, vendor, event_ts; NULL ids are dropped.
+
+    The events are stored first: counting, cutting and numbering all read them,
+    and each would otherwise resolve them from their payloads again.
+    """
+    ev = cut_lineage(events.withColumn("_k", _sort_key())).filter(F.col("order_id").isNotNull())
 
     counts = ev.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") > hot_threshold)
+    hot = cut_lineage(counts.filter(F.col("_n") > hot_threshold))
     largest = hot.agg(F.max("_n")).first()[0]
 
     if largest is None:

@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from soukflow.operators import components, timeline
 
 
@@ -76,3 +78,20 @@ def test_identity_graph_ignores_placeholder_orders(spark):
     assert got == {
         "a@x": ("a@x", 3), "b@x": ("a@x", 3), "c@x": ("a@x", 3), "d@x": ("d@x", 1), "e@x": ("e@x", 1),
     }
+
+
+def test_timeline_resolves_each_event_once(spark):
+    resolved = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def order_id(number):
+        resolved.add(1)
+        return "HOT" if number % 3 else "O1"
+
+    numbers = spark.range(60).withColumn("order_id", order_id("id"))
+    events = numbers.selectExpr(
+        "cast(id as string) AS event_id", "order_id", "'t' AS event_type", "'v' AS vendor", "timestamp_seconds(id) AS event_ts"
+    )
+    history = timeline.order_event_timeline(events, hot_threshold=30, chunk_events=15).collect()
+    assert sorted(row.seq for row in history if row.order_id == "HOT") == list(range(1, 41))
+    assert resolved.value == 60
