@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from soukflow.operators import amounts, facts, lifecycle, order_state
 from soukflow.operators.legacy import LEGACY_VENDOR
-from soukflow.plans.core import raw_event_log
+from soukflow.plans.core import landed_live_events, raw_event_log
 from soukflow.plans.money import rates
 from soukflow.plans.vendors import normalized
 
@@ -90,11 +90,12 @@ def order_cash_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys count with their true amount; legacy ones from the loader's rules.
     """
     columns = ["event_id", "order_id", "event_time", "kind", "status", "currency", "amount"]
-    live = normalized(spark, tables_dir, ["payment_succeeded", "refund_issued"]).select(
+    landed = landed_live_events(spark, tables_dir)
+    live = normalized(spark, tables_dir, ["payment_succeeded", "refund_issued"], live=landed).select(
         "*",
         F.col("event_ts").alias("event_time"),
         F.when(F.col("event_type") == "refund_issued", "refund").otherwise("payment").alias("kind"),
     )
-    legacy = raw_event_log(spark, tables_dir).filter(F.col("vendor") == LEGACY_VENDOR)
+    legacy = raw_event_log(spark, tables_dir, landed).filter(F.col("vendor") == LEGACY_VENDOR)
     money = amounts.event_money(legacy).withColumnRenamed("id", "event_id")
     return lifecycle.order_cash_ledger(live.select(columns).unionByName(money.select(columns)), rates(spark, tables_dir))
