@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soukflow.operators import amounts, fx, order_state
-from soukflow.plans.core import raw_event_log
+from soukflow.plans.core import landed_live_events, raw_event_log
 from soukflow.session import prepare_session
 from soukflow.sources.tables import read_fx_rates_csv, read_table
 
@@ -73,11 +73,12 @@ def refund_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from soukflow.operators import facts, propensity
     from soukflow.plans.vendors import line_items
 
-    log = raw_event_log(spark, tables_dir)
+    landed = landed_live_events(spark, tables_dir)
+    log = raw_event_log(spark, tables_dir, landed)
     state = order_state.order_state_with_flag(log)
     converted = amounts.amounts_in_ngn(amounts.event_money(log), amounts.order_money(state), rates(spark, tables_dir))
     line_counts = (
-        line_items(spark, tables_dir)
+        line_items(spark, tables_dir, live=landed)
         .filter((F.col("kind") == "order") & F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("lines"))

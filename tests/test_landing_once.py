@@ -3,7 +3,7 @@
 import pytest
 
 from soukflow.operators import live_events
-from soukflow.plans import orders
+from soukflow.plans import money, orders
 
 
 @pytest.fixture
@@ -17,3 +17,8 @@ def passes(monkeypatch):
 def test_ledger_lands_once(spark, tables_dir, passes):
     orders.order_cash_ledger(spark, tables_dir)
     assert len(passes) == 1
+
+
+def test_propensity_lands_once(spark, tables_dir, passes):
+    money.refund_propensity_model(spark, tables_dir)
+    assert len(passes) == 1
