@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from soukflow.functions.times import parse_event_time
 from soukflow.operators import facts, live_events, loader_rules, order_state
+from soukflow.session import cut_lineage
 from soukflow.sinks import raw_log_store, versioned, warehouse
 from soukflow.sinks.partitioned import PartitionedTable, any_of
 
@@ -51,6 +52,8 @@ DAILY = "vendor string, total_orders long, gross_revenue double"
 BUCKETS = 16
 #: Batches that are worked on at once.
 AHEAD = 4
+#: Up to so many events that came in several batches are broadcast, some 100 MB.
+FEW_REPEATED = 1_000_000
 #: Ends the name of the folder with all deliveries of the events that came in several batches.
 _REPEATED = "-repeated"
 #: Facts with a row per event: the event types' keyword, the columns, and the field behind ``status``.
@@ -70,6 +73,13 @@ def _is(event: str, keyword: str) -> Column:
     return F.coalesce(F.lower(f"{event}.event_type").contains(keyword), F.lit(False))
 
 
+def of_repeated_events(stored: DataFrame) -> DataFrame:
+    """The deliveries of events that came more than once; few such events are broadcast, so that no payload is shuffled."""
+    repeated = cut_lineage(stored.groupBy("event_id").count().filter("count > 1").select("event_id"))
+    repeated = F.broadcast(repeated) if repeated.count() <= FEW_REPEATED else repeated
+    return stored.join(repeated, "event_id", "left_semi")
+
+
 @dataclass
 class Deliveries:
     """The resolved deliveries stored at ``path``, of which the ``merged`` batches count."""
@@ -89,7 +99,10 @@ class Deliveries:
         return [name.split("=", 1)[1] for name in versioned.folders(spark, path, "batch=")]
 
     def resolve(self, store: str, *batches: str) -> None:
-        """Resolve the fields of these batches of the raw log, and find the events that came in several batches."""
+        """Resolve the fields of these batches of the raw log, and find the events that came in several batches.
+
+        A single batch is written where it is read.
+        """
         landed = raw_log_store.read_store(self.spark, store).filter(F.col("batch").isin(list(batches)))
         rows = loader_rules.with_doc(landed).select(
             *raw_log_store.ENVELOPE_COLUMNS,
@@ -100,7 +113,7 @@ class Deliveries:
             "batch",
         )
         (
-            rows.hint("rebalance", F.col("batch"))
+            (rows.hint("rebalance", F.col("batch")) if len(batches) > 1 else rows)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
@@ -108,8 +121,7 @@ class Deliveries:
         )
         self._files.clear()
         stored = self._read("", *self._batches(self.spark, self.path))
-        repeated = stored.groupBy("event_id").count().filter("count > 1").select("event_id")
-        stored.join(repeated, "event_id", "left_semi").write.mode("overwrite").parquet(f"{self.path}{_REPEATED}")
+        of_repeated_events(stored).write.mode("overwrite").parquet(f"{self.path}{_REPEATED}")
         self._files.clear()
 
     def _read(self, suffix: str, *batches: str) -> DataFrame:

@@ -107,3 +107,12 @@ def test_batches_merged_together_equal_a_full_rebuild(spark, lines_df, tmp_path)
     assert state_merge.read_daily(spark, root).collect() == facts.daily_revenue_report(facts.fact_orders(log)).collect()
     stored = state_merge.order_state_table(root).read(spark).select(*order_state.ORDER_STATE_COLUMNS)
     assert _rows(stored) == _rows(order_state.order_current_state(log))
+
+
+def test_few_repeated_events_are_broadcast(spark, monkeypatch):
+    stored = spark.createDataFrame([("e1", "a"), ("e1", "b"), ("e2", "a")], "event_id string, payload string")  # made up
+    for few, joined in ((state_merge.FEW_REPEATED, "BroadcastHashJoin"), (0, "SortMergeJoin")):
+        monkeypatch.setattr(state_merge, "FEW_REPEATED", few)
+        found = state_merge.of_repeated_events(stored)
+        assert sorted(row.payload for row in found.collect()) == ["a", "b"]
+        assert joined in found._jdf.queryExecution().sparkPlan().toString()
