@@ -40,14 +40,16 @@ def numbered(lines: DataFrame, root: str) -> DataFrame:
     """``(source_file, line_no, line)`` from ``located`` lines of files below ``root``.
 
     A line's number, from 1, is its place in its block after all lines of the
-    file's earlier blocks; a final newline does not add a line.
+    file's earlier blocks; a final newline does not add a line.  There is one
+    offset per block of a file, so the offsets are broadcast and the lines stay
+    where they were read.
     """
     block = ["path", "start"]
     lines = cut_lineage(lines.withColumn("at", F.monotonically_increasing_id()))
     earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = lines.groupBy(*block).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     offsets = blocks.select(*block, "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    return lines.join(offsets, block).select(
+    return lines.join(F.broadcast(offsets), block).select(
         relative_path(F.col("path"), root).alias("source_file"),
         (F.col("before") + F.col("at") - F.col("first") + 1).alias("line_no"),
         "line",

@@ -72,3 +72,10 @@ def test_rates_are_read_from_csv(spark, tmp_path):
     write(tmp_path / "rates.csv", "date,USDNGN\n2023-01-02,861\n2023-01-01,860.5\n")
     rows = tables.read_fx_rates_csv(spark, str(tmp_path / "rates.csv")).orderBy("rate_date").collect()
     assert [(str(r.rate_date), r.usd_ngn) for r in rows] == [("2023-01-01", 860.5), ("2023-01-02", 861.0)]
+
+
+def test_numbering_leaves_lines_where_they_were_read(spark, tmp_path):
+    (tmp_path / "day.jsonl").write_text("a\nb\n")
+    lines = landing.read_landing_lines(spark, str(tmp_path))
+    assert [(row.line_no, row.line) for row in lines.collect()] == [(1, "a"), (2, "b")]
+    assert "SortMergeJoin" not in lines._jdf.queryExecution().sparkPlan().toString()
