@@ -97,3 +97,16 @@ def test_deeply_nested_payload_keeps_its_exact_text(lines_df):
     payload = '{ "z" :1, "note": "} \\" payload", "a": ' + '{"b":[' * 12 + '"payload" ' + "]}" * 12 + ',  "é":2.50 }'
     row = live_events.live_feed_ingest(lines_df(env(payload=payload, note='"payload"'))).collect()[0]
     assert row.payload == payload
+
+
+def test_payloads_are_cut_out_once_and_shuffled_once(lines_df):
+    latest = live_events.live_feed_ingest(lines_df(env()))
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(line") == 1
+    assert "max_by(" not in plan
+
+
+def test_quarantine_does_not_cut_out_payloads(lines_df):
+    bad = live_events.quarantine(lines_df(env(), env(payload="[1]"), env(payload="{}")))
+    assert [row.reason for row in bad.collect()] == ["bad_payload"]
+    assert "regexp_extract(line" not in bad._jdf.queryExecution().optimizedPlan().toString()
