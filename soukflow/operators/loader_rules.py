@@ -99,8 +99,12 @@ def routed(events: DataFrame, keyword: str) -> DataFrame:
 
 
 def with_doc(events: DataFrame) -> DataFrame:
-    """Parse the payload once into ``doc``; every rule reads that column."""
-    return events.withColumn("doc", payload_doc(F.col("payload")))
+    """Parse the payload once into ``doc``; every rule reads that column.
+
+    The column comes from a generator.  A filter on what a rule gives would be
+    pushed below a projection, where it parses the payload again for every key.
+    """
+    return events.select("*", F.explode(F.array(payload_doc(F.col("payload")))).alias("doc"))
 
 
 def loader_field_extraction(raw_log: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from soukflow.operators import facts
 from soukflow.operators import loader_rules as rr
 
 
@@ -68,3 +69,12 @@ def test_routing_is_case_insensitive_and_may_overlap(spark):
     assert rr.routed(df, "order").count() == 1
     assert rr.routed(df, "payment").count() == 1
     assert rr.routed(df, "refund").count() == 1
+
+
+def test_filters_on_resolved_fields_parse_payloads_once(spark):
+    # made up for the test
+    rows = [("e1", "payment", None, "v", '{"status": "PAID"}'), ("e2", "payment", None, "v", '{"state": "FAILED"}')]
+    log = spark.createDataFrame(rows, "event_id string, event_type string, event_ts timestamp, vendor string, payload string")
+    paid = facts.fact_payments(log).filter("status != 'FAILED'")
+    assert [row.event_id for row in paid.collect()] == ["e1"]
+    assert paid._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
