@@ -18,7 +18,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from soukflow.session import cut_lineage
 
 WINDOW = 3
 PASSAGE_WORDS = 40
+_REST = pa.struct([("removed", pa.list_(pa.int32())), ("shortened", pa.list_(pa.int32())), ("text", pa.string())])
 _SLICE_BYTES = 4 << 20
 _PIECE_END = re.compile(r"[.!?](?=[^\S\n])|[。！？\n]")
 _KEY_FACTOR = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -139,16 +139,20 @@ def without_passages(text: str, repeated: Iterable[int]) -> tuple[list[int], lis
 
 
 def _cut(text: Column, repeated: Column) -> Column:
-    """``struct<removed, shortened, text>`` of ``without_passages``; its fields are null where either is null."""
+    """``struct<removed, shortened, text>`` of ``without_passages``; its fields are null where either is null.
 
-    def rest(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+    It counts as not deterministic, so that Spark does not compute it once more for a filter on its result.
+    """
+
+    def rest(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         rows = [
             (None, None, None) if text is None or found is None else without_passages(text, found)
-            for text, found in zip(texts, repeated, strict=True)
+            for text, found in zip(texts.to_pylist(), repeated.to_pylist(), strict=True)
         ]
-        return pd.DataFrame(rows, columns=["removed", "shortened", "text"], dtype=object)
+        return pa.array([dict(zip(_REST.names, row, strict=True)) for row in rows], _REST)
 
-    return F.pandas_udf(rest, "removed array<int>, shortened array<int>, text string")(text, repeated)
+    cut = F.arrow_udf(rest, "removed array<int>, shortened array<int>, text string")
+    return cut.asNondeterministic()(text, repeated)
 
 
 def repeated_pieces(docs: DataFrame) -> DataFrame:

@@ -211,3 +211,15 @@ def test_empty_benchmark_finds_nothing(spark):
     docs = spark.createDataFrame([(1, "some words")], DOCS)
     report = decontamination.contamination_report(docs, spark.createDataFrame([], "item_id long, text string"))
     assert report.first().spans == []
+
+
+def test_cutting_passages_takes_one_python_step(spark):
+    passage = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(1, passage), (2, f"Own words.\n{passage}")], DOCS)
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    clean = decontamination.remove_contamination(docs, benchmark)
+    lines = line_windows.remove_repeated_lines(docs)
+    for left, text in ((clean, "Own words.\n"), (lines, "Own words.")):
+        assert text in [row.text for row in left.collect()]
+        plan = left._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+        assert plan.count("MapInArrow") + plan.count("ArrowEvalPython") == 1
