@@ -1,7 +1,9 @@
 """Packing keeps every token once, under every capacity."""
 
+import gc
 import os
 import random
+import weakref
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,6 +22,18 @@ def test_cached_ids_equal_the_tokenizers_own():
         assert words.ids(text).tolist() == own.encode(text, add_special_tokens=False).ids
 
 
+def test_a_dropped_tokenizer_frees_its_ids_at_once():
+    words = WordTokenizer(VOCABULARY)
+    assert len(words.ids("some words to look up")) > 0
+    held = weakref.ref(words)
+    gc.disable()
+    try:
+        del words
+        assert held() is None
+    finally:
+        gc.enable()
+
+
 def test_best_fit_respects_every_capacity():
     lengths = np.array([random.Random(i).randint(1, 100) for i in range(500)])
     for rule in ("norm", "dot"):
