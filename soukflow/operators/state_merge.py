@@ -1,7 +1,8 @@
 """Order state, facts and daily revenue kept current batch by batch.
 
 Each landed delivery's fields are resolved once and stored beside the raw log,
-and so is which events came in more than one batch.  From these follows what a
+without its payload.  The deliveries of events that came in more than one batch
+are stored once more, with all that decides which one counts.  From these follows what a
 batch changes: for each of its events what counted before and what counts now,
 and for each order that these name its events.  That also tells where the old
 rows are, so a merge reads and replaces only the partitions that it changes.
@@ -39,11 +40,11 @@ FIELDS = {
     "carrier": loader_rules.carrier_rule,
     "shipment_status": loader_rules.shipment_status_rule,
 }
-_ENVELOPE = (
-    "event_id string, event_type string, event_time string, vendor string, payload string, ingested_at string,"
-    " batch_day date, event_ts timestamp, ingested_ts timestamp"
+_RESOLVED = "event_id string, event_type string, vendor string, event_ts timestamp, " + ", ".join(
+    f"{name} {'double' if name == 'amount' else 'string'}" for name in FIELDS
 )
-_RESOLVED = ", ".join(f"{name} {'double' if name == 'amount' else 'string'}" for name in FIELDS)
+#: What else decides which delivery of an event counts.
+_RANKED = "event_time string, payload string, ingested_at string, batch_day date, ingested_ts timestamp"
 STATE = (
     "order_id string, created_at timestamp, updated_at timestamp, amount double, currency string,"
     " vendor string, updates long, has_creation boolean"
@@ -52,7 +53,7 @@ DAILY = "vendor string, total_orders long, gross_revenue double"
 BUCKETS = 16
 #: Batches that are worked on at once.
 AHEAD = 4
-#: Up to so many events that came in several batches are broadcast, some 100 MB.
+#: Hashes of up to so many events that came in several batches are broadcast, less than 100 MB.
 FEW_REPEATED = 1_000_000
 #: Ends the name of the folder with all deliveries of the events that came in several batches.
 _REPEATED = "-repeated"
@@ -74,10 +75,27 @@ def _is(event: str, keyword: str) -> Column:
 
 
 def of_repeated_events(stored: DataFrame) -> DataFrame:
-    """The deliveries of events that came more than once; few such events are broadcast, so that no payload is shuffled."""
-    repeated = cut_lineage(stored.groupBy("event_id").count().filter("count > 1").select("event_id"))
+    """The deliveries of events that came more than once; few such events are broadcast, so that no payload is shuffled.
+
+    Events are told apart by 64-bit hashes, as ids are long.  Single deliveries
+    that share a hash are found too, and count as they would alone.
+    """
+    alike = F.xxhash64("event_id").alias("alike")
+    repeated = cut_lineage(stored.groupBy(alike).count().filter("count > 1").select("alike"))
     repeated = F.broadcast(repeated) if repeated.count() <= FEW_REPEATED else repeated
-    return stored.join(repeated, "event_id", "left_semi")
+    return stored.join(repeated, F.xxhash64("event_id") == repeated["alike"], "left_semi")
+
+
+def _resolved(landed: DataFrame) -> DataFrame:
+    """The landed deliveries with their times and the fields of their payloads."""
+    return loader_rules.with_doc(landed).select(
+        *raw_log_store.ENVELOPE_COLUMNS,
+        "batch_day",
+        parse_event_time(F.col("event_time")).alias("event_ts"),
+        parse_event_time(F.col("ingested_at")).alias("ingested_ts"),
+        *(rule(F.col("doc")).alias(name) for name, rule in FIELDS.items()),
+        "batch",
+    )
 
 
 @dataclass
@@ -103,15 +121,9 @@ class Deliveries:
 
         A single batch is written where it is read.
         """
-        landed = raw_log_store.read_store(self.spark, store).filter(F.col("batch").isin(list(batches)))
-        rows = loader_rules.with_doc(landed).select(
-            *raw_log_store.ENVELOPE_COLUMNS,
-            "batch_day",
-            parse_event_time(F.col("event_time")).alias("event_ts"),
-            parse_event_time(F.col("ingested_at")).alias("ingested_ts"),
-            *(rule(F.col("doc")).alias(name) for name, rule in FIELDS.items()),
-            "batch",
-        )
+        landed = raw_log_store.read_store(self.spark, store)
+        rows = _resolved(landed.filter(F.col("batch").isin(list(batches))))
+        rows = rows.select("event_id", "event_type", "vendor", "event_ts", *FIELDS, "batch")
         (
             (rows.hint("rebalance", F.col("batch")) if len(batches) > 1 else rows)
             .write.mode("overwrite")
@@ -119,15 +131,14 @@ class Deliveries:
             .partitionBy("batch")
             .parquet(self.path)
         )
-        self._files.clear()
-        stored = self._read("", *self._batches(self.spark, self.path))
-        of_repeated_events(stored).write.mode("overwrite").parquet(f"{self.path}{_REPEATED}")
+        known = landed.filter(F.col("batch").isin(self._batches(self.spark, self.path)))
+        _resolved(of_repeated_events(known)).write.mode("overwrite").parquet(f"{self.path}{_REPEATED}")
         self._files.clear()
 
     def _read(self, suffix: str, *batches: str) -> DataFrame:
         """Deliveries of these batches; the files are listed once."""
         if suffix not in self._files:
-            schema = f"{_ENVELOPE}, {_RESOLVED}, batch string"
+            schema = f"{_RESOLVED}, {_RANKED}, batch string" if suffix == _REPEATED else f"{_RESOLVED}, batch string"
             self._files[suffix] = self.spark.read.schema(schema).parquet(f"{self.path}{suffix}")
         return self._files[suffix].filter(F.col("batch").isin(list(batches)))
 

@@ -91,6 +91,16 @@ def test_deliveries_are_found_again_after_a_restart(spark, lines_df, tmp_path):
     assert state_merge.Deliveries.stored(spark, path).merged == ["one"]
 
 
+def test_only_repeated_events_keep_their_payloads_beside_the_log(spark, lines_df, tmp_path):
+    where, path = refresh.Locations.under(str(tmp_path / "log")), str(tmp_path / "deliveries")
+    for batch in ("one", "two"):
+        raw_log_store.upsert_live_batch(lines_df(*BATCHES[batch]), where.store, batch)
+        state_merge.Deliveries(spark, path).resolve(where.store, batch)
+    stored, repeated = spark.read.parquet(path), spark.read.parquet(f"{path}-repeated")
+    assert "payload" not in stored.columns and stored.count() == 6
+    assert sorted((row.event_id, "ORD" in row.payload) for row in repeated.collect()) == [("a" * 12, True)] * 2
+
+
 def test_batches_merged_together_equal_a_full_rebuild(spark, lines_df, tmp_path):
     where, root = refresh.Locations.under(str(tmp_path / "log")), str(tmp_path / "tables")
     for batch, events in BATCHES.items():
